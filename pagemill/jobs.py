@@ -256,3 +256,115 @@ def crawl_yield_by_keyword(spark: SparkSession, root: str) -> DataFrame:
     plan = CR.search_request_plan(Tables(spark, root).search_keywords)
     stored = ingest.accepted().select("url")
     return IN.crawl_yield_by_keyword(plan, ingest, stored)
+
+
+# ------------------------------------------------------------------ corpus reports
+
+from pagemill.functions import text as TX  # noqa: E402
+from pagemill.operators import corpus as CP  # noqa: E402
+from pagemill.operators import embeddings as EM  # noqa: E402
+from pagemill.operators import sketches as SK  # noqa: E402
+from pagemill.plans.term_index import TermTable, corpus_weights  # noqa: E402
+
+
+def email_scrub(spark: SparkSession, root: str) -> DataFrame:
+    return CP.scrub(Tables(spark, root).corpus_pages, TX.email_scrub)
+
+
+def bracket_scrub(spark: SparkSession, root: str) -> DataFrame:
+    return CP.scrub(Tables(spark, root).corpus_pages, TX.bracket_scrub)
+
+
+def related_tail_scrub(spark: SparkSession, root: str) -> DataFrame:
+    return CP.scrub(Tables(spark, root).corpus_pages, TX.related_tail_scrub)
+
+
+def sentence_split(spark: SparkSession, root: str) -> DataFrame:
+    return CP.sentence_split(Tables(spark, root).corpus_pages)
+
+
+def news_only_corpus(spark: SparkSession, root: str) -> DataFrame:
+    return CP.news_only_corpus(Tables(spark, root).corpus_pages, PORTAL)
+
+
+def duplicate_page_urls(spark: SparkSession, root: str) -> DataFrame:
+    return CP.duplicate_page_urls(Tables(spark, root).corpus_pages)
+
+
+def page_table_dedup(spark: SparkSession, root: str) -> DataFrame:
+    from pagemill.sources.snapshots import SnapshotTable
+    table = SnapshotTable(spark, new_run_folder(spark, "page_table_dedup"), PAGE)
+    version = table.commit(CP.page_table_dedup(Tables(spark, root).corpus_pages))
+    return table.read(version)
+
+
+def orphan_term_rows(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return CP.orphan_term_rows(t.docword_store, t.corpus_pages)
+
+
+def corpus_profile_by_kind(spark: SparkSession, root: str) -> DataFrame:
+    return CP.corpus_profile_by_kind(Tables(spark, root).corpus_pages, PORTAL, KOREAN)
+
+
+def approx_body_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return CP.approx_body_length_quantiles(Tables(spark, root).corpus_pages, PORTAL)
+
+
+def approx_distinct_urls_per_keyword(spark: SparkSession, root: str) -> DataFrame:
+    rows = _ingest(spark, root).resolved().where(F.col("url").isNotNull())
+    return SK.approx_distinct_per_key(rows, "keyword", "url").withColumnRenamed(
+        "urls_estimate", "urls_estimate")
+
+
+def approx_top_terms(spark: SparkSession, root: str) -> DataFrame:
+    return SK.top_terms(WT.term_counts(_latest(spark, root), KOREAN), 100)
+
+
+# ------------------------------------------------------------------ term table
+
+def term_table_upsert(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    table = TermTable(spark, t.docword_store, new_run_folder(spark, "term_table"))
+    return table.merge(WT.term_weights(TM.latest_tagging(t.tagged_pages), KOREAN))
+
+
+def term_index_refresh(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    table = TermTable(spark, t.docword_store, new_run_folder(spark, "term_table"))
+    return table.merge(corpus_weights(t.corpus_pages, t.tagged_pages, KOREAN))
+
+
+# ------------------------------------------------------------------ embeddings
+
+def _news_latest(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return EM.news_taggings(TM.latest_tagging(t.tagged_pages),
+                            CP.news_only_corpus(t.corpus_pages, PORTAL))
+
+
+def training_sentence_filter(spark: SparkSession, root: str) -> DataFrame:
+    return EM.training_sentence_filter(_news_latest(spark, root), KOREAN)
+
+
+def training_sentences(spark: SparkSession, root: str) -> DataFrame:
+    return EM.training_sentences(_news_latest(spark, root), KOREAN)
+
+
+def training_vocabulary(spark: SparkSession, root: str) -> DataFrame:
+    return EM.training_vocabulary(EM.training_sentences(_news_latest(spark, root), KOREAN))
+
+
+def word2vec_train(spark: SparkSession, root: str) -> DataFrame:
+    sentences = EM.training_sentences(_news_latest(spark, root), KOREAN)
+    return EM.model_vectors(EM.word2vec_train(sentences))
+
+
+def embedding_training(spark: SparkSession, root: str) -> DataFrame:
+    sentences = EM.training_sentences(_news_latest(spark, root), KOREAN)
+    model = EM.word2vec_train(sentences)
+    return EM.store_model(model, new_run_folder(spark, "word2vec") + "/model")
+
+
+def embedding_model_store(spark: SparkSession, root: str) -> DataFrame:
+    return embedding_training(spark, root)
