@@ -368,3 +368,9 @@ def embedding_training(spark: SparkSession, root: str) -> DataFrame:
 
 def embedding_model_store(spark: SparkSession, root: str) -> DataFrame:
     return embedding_training(spark, root)
+
+
+def token_tagging(spark: SparkSession, root: str) -> DataFrame:
+    from pagemill.operators.tagging import token_tagging as tag
+    t = Tables(spark, root)
+    return tag(t.corpus_pages, t.lexicon, KOREAN)

@@ -69,3 +69,76 @@ def approx_body_length_quantiles(pages: DataFrame, site: SiteProfile = PORTAL,
             .groupBy("kind").agg(q.alias("q"))
             .select("kind", *[F.col("q")[i].cast("long").alias(c)
                               for i, c in enumerate(("p50", "p90", "p99"))]))
+
+
+# ------------------------------------------------------------------ SQL statements of the
+# same results, for cross-checking with another engine over the same tables.
+
+ROUTED_PAGES_SQL = """
+SELECT *, CASE WHEN contains(url, 'news.portal.example') THEN 'news'
+               WHEN contains(url, 'blog.portal.example') THEN 'blog' ELSE 'unsupported' END AS kind
+FROM corpus_pages
+"""
+
+EMAIL_SCRUB_SQL = r"""
+SELECT id, regexp_replace(regexp_replace(regexp_replace(body,
+  '(\w+\.)*\w+@(\w+\.)+[A-Za-z]+\S', '', 'g'),
+  '(\w+\.)*\w+@', '', 'g'),
+  '@(\w+\.)+[A-Za-z]+\S', '', 'g') AS body
+FROM corpus_pages
+"""
+
+BRACKET_SCRUB_SQL = r"""
+SELECT id, regexp_replace(regexp_replace(regexp_replace(body,
+  '\[[^\n\r\x{85}\x{2028}\x{2029}]*?\]', '', 'g'),
+  '\([^\n\r\x{85}\x{2028}\x{2029}]*?\)', '', 'g'),
+  '【[^\n\r\x{85}\x{2028}\x{2029}]*?】', '', 'g') AS body
+FROM corpus_pages
+"""
+
+RELATED_TAIL_SCRUB_SQL = r"""
+SELECT id, regexp_replace(regexp_replace(body,
+  '☞[^\n\r\x{85}\x{2028}\x{2029}]+', '', 'g'),
+  '▶[^\n\r\x{85}\x{2028}\x{2029}]+', '', 'g') AS body
+FROM corpus_pages
+"""
+
+SENTENCE_SPLIT_SQL = r"""
+WITH parts AS (
+  SELECT id, string_split_regex(replace(body, chr(10), ''), '[.?!] ') AS p FROM corpus_pages),
+trimmed AS (
+  SELECT id, CASE WHEN len(p) <= 1 THEN p
+                  ELSE p[1:coalesce(list_max(list_transform(p, lambda x, i: CASE WHEN x <> '' THEN i END)), 0)]
+             END AS p
+  FROM parts)
+SELECT id AS pageid, CAST(generate_subscripts(p, 1) AS INTEGER) AS sent_no, unnest(p) AS line FROM trimmed
+"""
+
+NEWS_ONLY_CORPUS_SQL = """
+SELECT id, body FROM corpus_pages WHERE NOT contains(url, 'blog.portal.example')
+"""
+
+TOPIC_LENGTH_FILTER_SQL = """
+SELECT id, url FROM corpus_pages WHERE contains(body, '다이어트') AND length(body) < 50000
+"""
+
+DUPLICATE_PAGE_URLS_SQL = """
+SELECT url, list_sort(list(id)) AS ids, count(*) AS n FROM corpus_pages GROUP BY url HAVING count(*) >= 2
+"""
+
+PAGE_TABLE_DEDUP_SQL = """
+SELECT id, url, title, body, date FROM corpus_pages
+QUALIFY row_number() OVER (PARTITION BY url ORDER BY id) = 1
+"""
+
+ORPHAN_TERM_ROWS_SQL = """
+SELECT id, pageid, word FROM docword_store d
+WHERE NOT EXISTS (SELECT 1 FROM corpus_pages p WHERE p.id = d.pageid)
+"""
+
+CORPUS_PROFILE_BY_KIND_SQL = f"""
+SELECT kind, count(*) AS pages, avg(length(body)) AS mean_length, max(length(body)) AS max_length,
+       count(*) FILTER (WHERE body = '') AS empty_bodies, count(*) FILTER (WHERE date = 0) AS unknown_dates,
+       count(*) FILTER (WHERE NOT contains(body, '다이어트')) AS without_topic
+FROM ({ROUTED_PAGES_SQL}) GROUP BY kind
+"""

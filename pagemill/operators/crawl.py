@@ -170,3 +170,62 @@ def capture_outcomes_by_day(http: DataFrame, site: SiteProfile = PORTAL) -> Data
 def pending_search_requests(plan: DataFrame, feeds: DataFrame, site: SiteProfile = PORTAL) -> DataFrame:
     done = successful_feeds(feeds, site).select("keyword", "vertical", "start")
     return plan.join(done, ["keyword", "vertical", "start"], "left_anti")
+
+
+# ------------------------------------------------------------------ SQL statements of the
+# same results, for cross-checking with another engine over the same tables.
+
+TRIMMED_KEYWORDS_SQL = r"""
+SELECT keyword_id, regexp_replace(keyword, '^\s+|\s+$', '', 'g') AS keyword, added_at
+FROM search_keywords
+"""
+
+KEYWORD_DEDUP_SQL = f"""
+SELECT keyword, list_sort(list(keyword_id)) AS ids, min(added_at) AS first_added
+FROM ({TRIMMED_KEYWORDS_SQL}) k WHERE keyword <> '' GROUP BY keyword
+"""
+
+SEARCH_REQUEST_PLAN_SQL = f"""
+SELECT keyword, vertical, start,
+       'https://openapi.portal.example/v1/search/' || vertical || '.xml?query=' || url_encode(keyword)
+       || '&display=100&start=' || CAST(start AS VARCHAR) AS request_url
+FROM (SELECT DISTINCT keyword FROM ({TRIMMED_KEYWORDS_SQL}) k WHERE keyword <> '') k,
+     (VALUES ('news'), ('blog')) v(vertical),
+     (SELECT CAST(1 + 100 * i AS INTEGER) AS start FROM range(10) t(i)) s
+"""
+
+PENDING_SEARCH_REQUESTS_SQL = f"""
+SELECT p.* FROM ({SEARCH_REQUEST_PLAN_SQL}) p
+WHERE NOT EXISTS (
+  SELECT 1 FROM feed_captures f
+  WHERE f.status = 200 AND f.xml IS NOT NULL
+    AND regexp_replace(f.keyword, '^\\s+|\\s+$', '', 'g') = p.keyword
+    AND f.vertical = p.vertical AND f.start = p.start)
+"""
+
+FEED_CAPTURE_LATEST_SQL = r"""
+SELECT keyword, vertical, start, capture_id, fetched_at FROM (
+  SELECT regexp_replace(keyword, '^\s+|\s+$', '', 'g') AS keyword, vertical, start, capture_id, fetched_at
+  FROM feed_captures WHERE status = 200 AND xml IS NOT NULL)
+QUALIFY row_number() OVER (PARTITION BY keyword, vertical, start ORDER BY fetched_at DESC, capture_id DESC) = 1
+"""
+
+RESPONSE_STATUS_TRIAGE_SQL = """
+SELECT response_id, url, status,
+       CASE WHEN status = 200 THEN 'ok' WHEN status IN (302, 503) THEN 'banned' ELSE 'unknown' END AS outcome
+FROM http_captures
+"""
+
+URL_SOURCE_ROUTING_SQL = """
+SELECT url, CASE WHEN contains(url, 'news.portal.example') THEN 'news'
+                 WHEN contains(url, 'blog.portal.example') THEN 'blog' ELSE 'unsupported' END AS kind
+FROM (SELECT DISTINCT location AS url FROM http_captures WHERE location IS NOT NULL AND location <> '')
+"""
+
+CAPTURE_OUTCOMES_BY_DAY_SQL = """
+SELECT CAST(fetched_at AS DATE) AS day,
+       CASE WHEN status = 200 THEN 'ok' WHEN status IN (302, 503) THEN 'banned' ELSE 'unknown' END AS outcome,
+       count(*) AS captures
+FROM http_captures WHERE NOT starts_with(url, 'https://link.portal.example/')
+GROUP BY ALL
+"""

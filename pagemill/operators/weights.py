@@ -137,3 +137,91 @@ def monthly_term_trend(weights: DataFrame, pages: DataFrame, utc_offset_hours: i
             .groupBy("month", "word")
             .agg(F.count(F.lit(1)).alias("pages"), F.sum("cnt").alias("total_cnt"),
                  F.avg("tfidf").alias("mean_tfidf")))
+
+
+# ------------------------------------------------------------------ SQL statements of the
+# same results, for cross-checking with another engine over the same tables.
+
+def _term_sql_prefix() -> str:
+    from pagemill.profiles import KOREAN_PARTICLES, KOREAN_TIME_UNITS
+    units = "[" + "".join(KOREAN_TIME_UNITS) + "]"
+    particles = "|".join(KOREAN_PARTICLES)
+    return f"""
+WITH latest AS (
+  SELECT pageid, tokens, phrases FROM tagged_pages
+  QUALIFY row_number() OVER (PARTITION BY pageid ORDER BY tagged_at DESC) = 1),
+toks AS (
+  SELECT pageid, CAST(generate_subscripts(tokens, 1) AS INTEGER) AS tok_no, unnest(tokens) AS t FROM latest),
+tk AS (
+  SELECT pageid, tok_no, t.text AS text, t.pos AS pos, t.space_before AS sb,
+         lag(t.text) OVER w AS ptext, lag(t.pos) OVER w AS ppos
+  FROM toks WINDOW w AS (PARTITION BY pageid ORDER BY tok_no)),
+sel AS (
+  SELECT pageid, tok_no, CASE
+    WHEN pos IN ('Noun', 'ProperNoun') AND ppos = 'Number' AND NOT regexp_matches(ptext, '{units}') THEN ptext || text
+    WHEN pos IN ('Noun', 'ProperNoun') AND length(text) >= 2 THEN text
+    WHEN pos IN ('Noun', 'ProperNoun') AND length(text) = 1 AND ppos = 'Number'
+         AND regexp_matches(ptext, '{units}') THEN text
+    WHEN pos = 'Number' AND length(text) >= 2 AND regexp_matches(text, '{units}') THEN text
+  END AS word FROM tk),
+terms AS (SELECT pageid, tok_no, word FROM sel WHERE word IS NOT NULL AND word <> ''),
+names AS (
+  SELECT pageid, CAST(generate_subscripts(n, 1) AS INTEGER) AS idx, unnest(n) AS name
+  FROM (SELECT pageid, list_filter(phrases, lambda p: length(p) = 3 AND NOT contains(p, ' ')
+                                   AND NOT contains(p, ',')) AS n FROM latest)),
+matches AS (
+  SELECT t.pageid, t.tok_no, arg_min(n.name, n.idx) AS name
+  FROM terms t JOIN names n ON n.pageid = t.pageid AND contains(n.name, t.word)
+  GROUP BY t.pageid, t.tok_no),
+canon AS (
+  SELECT t.pageid, t.tok_no, t.word AS original, coalesce(m.name, t.word) AS word
+  FROM terms t LEFT JOIN matches m USING (pageid, tok_no)),
+blank AS (
+  SELECT pageid, tok_no, CASE WHEN regexp_matches(word, '{particles}') THEN '' ELSE word END AS word
+  FROM canon),
+counts AS (SELECT pageid, word, CAST(count(*) AS DOUBLE) AS cnt FROM blank GROUP BY pageid, word),
+tf AS (SELECT pageid, word, cnt, cnt / sum(cnt) OVER (PARTITION BY pageid) AS tf FROM counts),
+rep AS (SELECT * FROM tf WHERE cnt > 1),
+nn AS (SELECT count(DISTINCT pageid) AS n FROM rep),
+weights AS (SELECT pageid, word, cnt, tf, ln(1 + tf) * log10(n / cnt) AS tfidf FROM rep, nn)
+"""
+
+
+TERM_SQL_PREFIX = _term_sql_prefix()
+
+PHRASE_CANDIDATES_SQL = TERM_SQL_PREFIX + """
+SELECT pageid, list_filter(phrases, lambda p: length(p) = 3 AND NOT contains(p, ' ')
+                           AND NOT contains(p, ',')) AS names FROM latest
+"""
+TIME_TERM_TAGGING_SQL = TERM_SQL_PREFIX + """
+SELECT pageid, tok_no, text, coalesce(regexp_matches(text, '[년월일시분초]'), false) AS is_time
+FROM tk WHERE pos = 'Number'
+"""
+TERM_SELECTION_SQL = TERM_SQL_PREFIX + "SELECT pageid, tok_no, word FROM terms"
+PHRASE_CANONICALIZATION_SQL = TERM_SQL_PREFIX + "SELECT pageid, tok_no, original, word FROM canon"
+PARTICLE_BLANKING_SQL = TERM_SQL_PREFIX + "SELECT pageid, tok_no, word FROM blank"
+TERM_COUNTS_SQL = TERM_SQL_PREFIX + "SELECT pageid, word, cnt FROM counts"
+TERM_FREQUENCY_SQL = TERM_SQL_PREFIX + "SELECT pageid, word, cnt, tf FROM tf"
+REPEATED_TERM_FILTER_SQL = TERM_SQL_PREFIX + "SELECT pageid, word, cnt, tf FROM rep"
+CORPUS_SIZE_SQL = TERM_SQL_PREFIX + "SELECT n FROM nn"
+TERM_WEIGHTS_SQL = TERM_SQL_PREFIX + "SELECT pageid, word, cnt, tf, tfidf FROM weights"
+TERM_DOCUMENT_FREQUENCY_SQL = TERM_SQL_PREFIX + """
+SELECT word, count(*) AS pages, CAST(sum(cnt) AS BIGINT) AS occurrences FROM counts GROUP BY word
+"""
+TOP_TERMS_PER_PAGE_SQL = TERM_SQL_PREFIX + """
+SELECT pageid, CAST(rank AS INTEGER) AS rank, word, tfidf FROM (
+  SELECT pageid, word, tfidf,
+         row_number() OVER (PARTITION BY pageid ORDER BY tfidf DESC, word ASC) AS rank FROM weights)
+WHERE rank <= 10
+"""
+MONTHLY_TERM_TREND_SQL = TERM_SQL_PREFIX + """
+SELECT CAST(date_trunc('month', CAST(to_timestamp((p.date + 9 * 3600000) / 1000.0) AT TIME ZONE 'UTC' AS DATE)) AS DATE) AS month,
+       w.word, count(*) AS pages, sum(w.cnt) AS total_cnt, avg(w.tfidf) AS mean_tfidf
+FROM weights w JOIN corpus_pages p ON p.id = w.pageid
+WHERE p.date <> 0 GROUP BY ALL
+"""
+TERM_WEIGHT_DRIFT_SQL = TERM_SQL_PREFIX + """
+SELECT d.pageid, d.word, d.cnt AS stored_cnt, w.cnt AS new_cnt, d.tfidf AS stored_tfidf,
+       w.tfidf AS new_tfidf, w.tfidf - d.tfidf AS delta
+FROM docword_store d JOIN weights w ON w.pageid = d.pageid AND w.word = d.word
+"""
