@@ -1,4 +1,4 @@
-"""Join helpers."""
+"""Join and partitioning helpers."""
 
 from __future__ import annotations
 
@@ -11,3 +11,18 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
     otherwise return it unchanged so the planner shuffles both sides."""
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-partition ``df`` on ``keys`` into at least as many partitions as the
+    cluster has task slots, and never fewer than the input already has.
+
+    Text stages cost far more CPU per byte than the planner's size-based partition
+    coalescing assumes: a table stored as one row group would otherwise be tokenised
+    or parsed by a single task.  The explicit count keeps the adaptive planner from
+    merging these partitions back, and a later window or aggregate on the same keys
+    reuses this partitioning instead of shuffling again.
+    """
+    sc = df.sparkSession.sparkContext
+    n = max(sc.defaultParallelism, df.rdd.getNumPartitions())
+    return df.repartition(n, *keys) if keys else df.repartition(n)

@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pagemill.functions.joins import spread
 from pagemill.functions.patterns import alternation, sql_list, sql_string
 from pagemill.profiles import KOREAN, LanguageProfile
 
@@ -30,8 +31,7 @@ def latest_tagging(tagged: DataFrame) -> DataFrame:
     """
     w = Window.partitionBy("pageid").orderBy(
         F.col("tagged_at").desc(), F.xxhash64("tokens", "phrases").desc())
-    return (tagged
-            .where(F.col("pageid").isNotNull())
+    return (spread(tagged.where(F.col("pageid").isNotNull()), "pageid")
             .withColumn("_rn", F.row_number().over(w))
             .where(F.col("_rn") == 1)
             .select("pageid", "tokens", "phrases"))
@@ -122,7 +122,9 @@ def name_lookup(latest: DataFrame, lang: LanguageProfile = KOREAN) -> DataFrame:
             .select("pageid", names_expr(lang).alias("names"))
             .select("pageid", "names", F.array_sort(subs).alias("subs"))
             .select("pageid", "names", F.expr(
-                "filter(subs, (x, j) -> j = 0 OR subs[j - 1].sub != x.sub)").alias("uniq"))
+                "filter(zip_with(subs, concat(array(CAST(NULL AS struct<sub: string, idx: int>)),"
+                " slice(subs, 1, greatest(size(subs) - 1, 0))),"
+                " (x, p) -> IF(p IS NULL OR p.sub != x.sub, x, NULL)), x -> x IS NOT NULL)").alias("uniq"))
             .select("pageid", F.expr("inline(transform(uniq, x -> named_struct("
                                      "'sub', x.sub, 'name', names[x.idx])))")))
 
@@ -191,11 +193,10 @@ def with_sentences(df: DataFrame, lang: LanguageProfile = KOREAN, tokens: str =
         f" j -> {tokens}[j].pos = {punct} AND {tokens}[j].text IN ({marks})"
         f" AND coalesce({tokens}[j + 1].space_before, false)))")
     sents = F.expr(
-        f"IF(size({tokens}) = 0, array(), transform(sequence(1, size(_cuts) + 1), k -> named_struct("
-        f"'sent_no', k,"
-        f" 'start', IF(k = 1, 0, _cuts[k - 2] + 1),"
-        f" 'len', IF(k = size(_cuts) + 1, size({tokens}), _cuts[k - 1] + 1)"
-        f" - IF(k = 1, 0, _cuts[k - 2] + 1))))")
+        f"IF(size({tokens}) = 0, array(), transform(zip_with("
+        f"concat(array(0), transform(_cuts, c -> c + 1)), concat(_cuts, array(size({tokens}) - 1)),"
+        f" (st, en) -> named_struct('start', st, 'len', en - st + 1)),"
+        f" (x, k) -> named_struct('sent_no', k + 1, 'start', x.start, 'len', x.len)))")
     return df.withColumn("_cuts", cuts).withColumn("sents", sents).drop("_cuts")
 
 
@@ -221,12 +222,15 @@ def sentence_terms(latest: DataFrame, lang: LanguageProfile = KOREAN) -> DataFra
     always starts right after a punctuation token, which is never a number.
     """
     sel = selection_expr(lang)
+    # Each token's sentence number as an array aligned with the tokens, so terms and
+    # sentences pair up with one zip instead of index lookups inside lambdas.
     rows = (with_sentences(latest.select("pageid", "tokens"), lang)
-            .select("pageid", sel.alias("sel"), "sents")
+            .select("pageid", sel.alias("sel"), F.expr(
+                "flatten(transform(sents, s -> array_repeat(s.sent_no, s.len)))").alias("sent_of"))
             .select("pageid", F.expr(
-                "inline(flatten(transform(sents, s -> transform(filter(slice(sel, s.start + 1,"
-                " s.len), x -> x.word IS NOT NULL AND x.word != ''), x -> named_struct("
-                "'sent_no', s.sent_no, 'tok_no', x.tok_no, 'original', x.word)))))")))
+                "inline(filter(zip_with(sel, sent_of, (x, sn) -> named_struct("
+                "'sent_no', sn, 'tok_no', x.tok_no, 'original', x.word)),"
+                " y -> y.original IS NOT NULL AND y.original != ''))")))
     canon = canonicalize(rows, name_lookup(latest, lang))
     return canon.select("pageid", "sent_no", "tok_no",
                         blank_expr(F.col("word"), lang).alias("word"))

@@ -88,7 +88,8 @@ class EmbeddingSettings:
     min_count: int = 40
     step_size: float = 0.025
     seed: int = 42
-    num_partitions: int = 1
+    # None: one training partition per task slot of the session.
+    num_partitions: int | None = None
     max_sentence_length: int = 1000
     extra: dict = field(default_factory=dict)
 
