@@ -14,15 +14,17 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Hash-partition ``df`` on ``keys`` into at least as many partitions as the
-    cluster has task slots, and never fewer than the input already has.
+    """Hash-partition ``df`` on ``keys`` into ``max(task slots, shuffle partitions)``
+    partitions.
 
     Text stages cost far more CPU per byte than the planner's size-based partition
     coalescing assumes: a table stored as one row group would otherwise be tokenised
     or parsed by a single task.  The explicit count keeps the adaptive planner from
-    merging these partitions back, and a later window or aggregate on the same keys
-    reuses this partitioning instead of shuffling again.
+    merging these partitions back, and a later window, aggregate or join on the same
+    keys (with the session's shuffle partition count) reuses this partitioning instead
+    of shuffling again.
     """
-    sc = df.sparkSession.sparkContext
-    n = max(sc.defaultParallelism, df.rdd.getNumPartitions())
+    spark = df.sparkSession
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    n = max(spark.sparkContext.defaultParallelism, shuffle)
     return df.repartition(n, *keys) if keys else df.repartition(n)

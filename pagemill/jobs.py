@@ -217,17 +217,16 @@ def ingest_rejections(spark: SparkSession, root: str) -> DataFrame:
 def run_ingest(spark: SparkSession, ingest: IN.Ingest, table: AppendTable) -> DataFrame:
     """Compute the batch, give it fresh ids and append it to ``table``.
 
-    The batch is checkpointed (reliable checkpoint in ``spark.checkpoint.dir``) so the
-    emptiness check and the write read the same rows without recomputing the crawl.
-    Raises :class:`NoNewPages` and writes nothing when the batch is empty.
+    The batch is staged once in the shared work folder, so the emptiness check and the
+    append read the same rows without recomputing the crawl.  Raises
+    :class:`NoNewPages` and writes nothing to the table when the batch is empty.
     """
-    from pagemill.sources.workspace import checkpoint_root
-    checkpoint_root(spark)
-    batch = ingest.accepted().checkpoint(eager=True)
-    if batch.isEmpty():
+    from pagemill.sources.workspace import materialize
+    batch = ingest.accepted()
+    staged = materialize(IN.with_new_ids(batch, next_id(table.read()))
+                         .select("id", "url", "title", "body", "date"))
+    if staged.isEmpty():
         raise IN.NoNewPages()
-    ids = IN.with_new_ids(batch, next_id(table.read()))
-    staged = ids.select("id", "url", "title", "body", "date").checkpoint(eager=True)
     table.append(staged)
     return staged
 

@@ -118,8 +118,12 @@ def latest_captures(http: DataFrame, cols) -> DataFrame:
 
 def redirect_resolution(candidates: DataFrame, http: DataFrame) -> DataFrame:
     """Follow each hit's redirector link one hop through its latest capture's
-    ``Location`` header; errors 'not_captured' and 'no_location'."""
-    hops = latest_captures(http, ["location"]).select(
+    ``Location`` header; errors 'not_captured' and 'no_location'.
+
+    Captures are first cut down to the candidates' links with a semi-join on ``url``;
+    the latest-capture window then reuses that hash partitioning."""
+    links = candidates.select(F.col("link").alias("url")).where(F.col("url").isNotNull()).distinct()
+    hops = latest_captures(http.join(links, "url", "left_semi"), ["location"]).select(
         F.col("url").alias("_hop"), F.lit(True).alias("_captured"), "location")
     j = candidates.join(hops, candidates.link == hops._hop, "left")
     usable = F.col("location").isNotNull() & (F.col("location") != "")

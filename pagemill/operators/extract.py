@@ -21,6 +21,7 @@ from pagemill.functions.text import (blog_date_millis, bracket_scrub, email_scru
                                      related_tail_scrub, remove_captions, route_kind)
 from pagemill.operators.crawl import latest_per_spread
 from pagemill.profiles import PORTAL, SiteProfile
+from pagemill.sources.workspace import materialize
 
 from pagemill.functions.shipping import ship_worker_modules
 
@@ -142,6 +143,8 @@ def frame_resolution(outer: DataFrame, http: DataFrame, site: SiteProfile = PORT
     fields of the post document (from the frame capture or the page itself).
     """
     fields = [f.name for f in HTML_FIELDS.fields]
+    # The parsed outer pages feed both the frame lookup and the final join.
+    outer = materialize(outer)
     o = outer.withColumn("frame_url", F.when(
         F.col("has_frame"), F.concat(F.lit(site.blog_base_url), F.coalesce(F.col("frame_src"), F.lit("")))))
     wanted = o.where(F.col("frame_url").isNotNull()).select(F.col("frame_url").alias("url"))

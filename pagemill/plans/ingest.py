@@ -21,6 +21,7 @@ from pagemill.functions.text import route_kind
 from pagemill.operators import crawl as CR
 from pagemill.operators import extract as EX
 from pagemill.profiles import KOREAN, PORTAL, LanguageProfile, SiteProfile
+from pagemill.sources.workspace import materialize
 
 
 class NoNewPages(RuntimeError):
@@ -46,7 +47,12 @@ def ntz_millis(col):
 
 @dataclass
 class Ingest:
-    """Lazily built stages of one ingest run over the given tables."""
+    """Stages of one ingest run over the given tables.
+
+    The redirect-resolved candidates and the extracted pages are each computed once
+    per run and checkpointed, because several later stages (the batch, the rejection
+    report, the resume lists) read them.
+    """
 
     feeds: DataFrame
     http: DataFrame
@@ -54,19 +60,30 @@ class Ingest:
     site: SiteProfile = PORTAL
     lang: LanguageProfile = KOREAN
 
+    def __post_init__(self):
+        self._memo: dict = {}
+
+    def _once(self, key, build):
+        if key not in self._memo:
+            self._memo[key] = materialize(build())
+        return self._memo[key]
+
     def candidates(self) -> DataFrame:
         return CR.candidate_union(self.feeds, self.site)
 
     def resolved(self) -> DataFrame:
-        return CR.redirect_resolution(self.candidates(), self.http)
+        return self._once("resolved", lambda: CR.redirect_resolution(self.candidates(), self.http))
 
     def new(self) -> DataFrame:
         return CR.new_url_anti_join(self.resolved(), self.pages)
 
     def dedup(self) -> DataFrame:
-        return CR.candidate_url_dedup(self.new(), self.site)
+        return self._once("dedup", lambda: CR.candidate_url_dedup(self.new(), self.site))
 
     def extracted(self) -> DataFrame:
+        return self._once("extracted", self._extract)
+
+    def _extract(self) -> DataFrame:
         d = self.dedup()
         news = EX.html_stage(EX.ok_page_captures(
             self.http, self.site, "news", d.where(F.col("kind") == "news")), self.site)
@@ -130,12 +147,15 @@ def with_new_ids(batch: DataFrame, id_base: DataFrame, key: str = "url",
 def pending_page_fetches(ingest: Ingest, blog_frames: DataFrame) -> DataFrame:
     """URLs whose fetch must be (re)tried: feed links without a usable hop, candidate
     pages without an OK capture, and blog frames never captured."""
-    hops = CR.latest_captures(ingest.http, ["location"]).select(F.col("url").alias("link"), "location")
-    links = (ingest.candidates().select("link").distinct().join(hops, "link", "left")
+    cand_links = ingest.candidates().select(F.col("link").alias("url")).distinct()
+    hops = CR.latest_captures(ingest.http.join(cand_links, "url", "left_semi"), ["location"]).select(
+        F.col("url").alias("link"), "location")
+    links = (cand_links.select(F.col("url").alias("link")).join(hops, "link", "left")
              .where(F.col("location").isNull() | (F.col("location") == ""))
              .select(F.col("link").alias("url"), F.lit(1).alias("rank")))
-    caps = CR.latest_captures(ingest.http, ["status"]).select("url", "status")
-    pages = (ingest.dedup().select("url").join(caps, "url", "left")
+    page_urls = ingest.dedup().select("url")
+    caps = CR.latest_captures(ingest.http.join(page_urls, "url", "left_semi"), ["status"]).select("url", "status")
+    pages = (page_urls.join(caps, "url", "left")
              .where(F.col("status").isNull() | (F.col("status") != ingest.site.ok_status))
              .select("url", F.lit(2).alias("rank")))
     frames = (blog_frames.where(F.col("error") == "frame_not_captured")
