@@ -214,7 +214,8 @@ def ingest_rejections(spark: SparkSession, root: str) -> DataFrame:
     return _ingest(spark, root).rejections()
 
 
-def run_ingest(spark: SparkSession, ingest: IN.Ingest, table: AppendTable) -> DataFrame:
+def run_ingest(spark: SparkSession, ingest: IN.Ingest, table: AppendTable,
+               rejections_folder: str | None = None) -> DataFrame:
     """Compute the batch, give it fresh ids and append it to ``table``.
 
     The batch is staged once in the shared work folder, so the emptiness check and the
@@ -225,6 +226,8 @@ def run_ingest(spark: SparkSession, ingest: IN.Ingest, table: AppendTable) -> Da
     batch = ingest.accepted()
     staged = materialize(IN.with_new_ids(batch, next_id(table.read()))
                          .select("id", "url", "title", "body", "date"))
+    if rejections_folder is not None:
+        ingest.rejections().write.mode("errorifexists").parquet(rejections_folder)
     if staged.isEmpty():
         raise IN.NoNewPages()
     table.append(staged)
@@ -232,9 +235,12 @@ def run_ingest(spark: SparkSession, ingest: IN.Ingest, table: AppendTable) -> Da
 
 
 def ingest_new_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Run the ingest and append its batch to the page table; the rejected candidates
+    and their reasons are kept beside the table in ``rejections``."""
     ingest = _ingest(spark, root)
-    table = AppendTable(spark, ingest.pages, new_run_folder(spark, "page_table") + "/appended", PAGE)
-    run_ingest(spark, ingest, table)
+    run = new_run_folder(spark, "page_table")
+    table = AppendTable(spark, ingest.pages, run + "/appended", PAGE)
+    run_ingest(spark, ingest, table, rejections_folder=run + "/rejections")
     return table.appended()
 
 
