@@ -379,3 +379,13 @@ def token_tagging(spark: SparkSession, root: str) -> DataFrame:
     from pagemill.operators.tagging import token_tagging as tag
     t = Tables(spark, root)
     return tag(t.corpus_pages, t.lexicon, KOREAN)
+
+
+def tagging_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """Per page: how many of the analyser's tokens the lexicon tagger reproduces."""
+    from pagemill.operators.tagging import tagging_agreement as agree
+    from pagemill.operators.tagging import token_tagging as tag
+    t = Tables(spark, root)
+    latest = TM.latest_tagging(t.tagged_pages).join(
+        t.corpus_pages.select(F.col("id").alias("pageid")), "pageid", "left_semi")
+    return agree(tag(t.corpus_pages, t.lexicon, KOREAN), latest)
