@@ -225,3 +225,7 @@ SELECT d.pageid, d.word, d.cnt AS stored_cnt, w.cnt AS new_cnt, d.tfidf AS store
        w.tfidf AS new_tfidf, w.tfidf - d.tfidf AS delta
 FROM docword_store d JOIN weights w ON w.pageid = d.pageid AND w.word = d.word
 """
+APPROX_TOP_TERMS_SQL = TERM_SQL_PREFIX + """
+SELECT word, sum(cnt) AS total_estimate FROM counts GROUP BY word
+ORDER BY total_estimate DESC, word ASC LIMIT 100
+"""
