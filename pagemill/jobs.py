@@ -116,9 +116,9 @@ def sentence_term_arrays(spark: SparkSession, root: str) -> DataFrame:
 
 
 
-def _ingest(spark: SparkSession, root: str) -> IN.Ingest:
+def _ingest(spark: SparkSession, root: str, reuse: bool = False) -> IN.Ingest:
     t = Tables(spark, root)
-    return IN.Ingest(t.feed_captures, t.http_captures, t.corpus_pages, PORTAL, KOREAN)
+    return IN.Ingest(t.feed_captures, t.http_captures, t.corpus_pages, PORTAL, KOREAN, reuse)
 
 
 def keyword_dedup(spark: SparkSession, root: str) -> DataFrame:
@@ -253,7 +253,7 @@ def topic_length_filter(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_rejections(spark: SparkSession, root: str) -> DataFrame:
     """Every candidate that did not become a page, with the first stage that stopped it."""
-    return _ingest(spark, root).rejections()
+    return _ingest(spark, root, reuse=True).rejections()
 
 
 def run_ingest(spark: SparkSession, ingest: IN.Ingest, table: AppendTable,
@@ -279,7 +279,7 @@ def run_ingest(spark: SparkSession, ingest: IN.Ingest, table: AppendTable,
 def ingest_new_pages(spark: SparkSession, root: str) -> DataFrame:
     """Run the ingest and append its batch to the page table; the rejected candidates
     and their reasons are kept beside the table in ``rejections``."""
-    ingest = _ingest(spark, root)
+    ingest = _ingest(spark, root, reuse=True)
     run = new_run_folder(spark, "page_table")
     table = AppendTable(spark, ingest.pages, run + "/appended", PAGE)
     run_ingest(spark, ingest, table, rejections_folder=run + "/rejections")
@@ -288,7 +288,7 @@ def ingest_new_pages(spark: SparkSession, root: str) -> DataFrame:
 
 def page_table_append(spark: SparkSession, root: str) -> DataFrame:
     """The page table after appending this run's ingest batch."""
-    ingest = _ingest(spark, root)
+    ingest = _ingest(spark, root, reuse=True)
     table = AppendTable(spark, ingest.pages, new_run_folder(spark, "page_table") + "/appended", PAGE)
     run_ingest(spark, ingest, table)
     return table.read()
@@ -296,13 +296,13 @@ def page_table_append(spark: SparkSession, root: str) -> DataFrame:
 
 def pending_page_fetches(spark: SparkSession, root: str) -> DataFrame:
     """Links, pages and blog frames whose fetch must be retried."""
-    return IN.pending_page_fetches(_ingest(spark, root),
+    return IN.pending_page_fetches(_ingest(spark, root, reuse=True),
                                    _blog_resolved(spark, root).select("frame_url", "error"))
 
 
 def crawl_yield_by_keyword(spark: SparkSession, root: str) -> DataFrame:
     """Per keyword: hits found, URLs resolved, new URLs and pages stored."""
-    ingest = _ingest(spark, root)
+    ingest = _ingest(spark, root, reuse=True)
     plan = CR.search_request_plan(Tables(spark, root).search_keywords)
     stored = ingest.accepted().select("url")
     return IN.crawl_yield_by_keyword(plan, ingest, stored)
@@ -368,7 +368,7 @@ def approx_body_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_distinct_urls_per_keyword(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct resolved URLs per keyword (exact below 100)."""
-    rows = _ingest(spark, root).resolved().where(F.col("url").isNotNull())
+    rows = _ingest(spark, root, reuse=True).resolved().where(F.col("url").isNotNull())
     return SK.approx_distinct_per_key(rows, "keyword", "url").withColumnRenamed(
         "urls_estimate", "urls_estimate")
 

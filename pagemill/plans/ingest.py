@@ -49,9 +49,10 @@ def ntz_millis(col):
 class Ingest:
     """Stages of one ingest run over the given tables.
 
-    The redirect-resolved candidates and the extracted pages are each computed once
-    per run and checkpointed, because several later stages (the batch, the rejection
-    report, the resume lists) read them.
+    With ``reuse`` the redirect-resolved candidates, the candidate batch and the
+    extracted pages are each computed once into a staged table, because several later
+    stages (the batch, the rejection report, the resume lists) read them; without it
+    every stage stays a lazy plan, which suits reading one stage alone.
     """
 
     feeds: DataFrame
@@ -59,13 +60,14 @@ class Ingest:
     pages: DataFrame
     site: SiteProfile = PORTAL
     lang: LanguageProfile = KOREAN
+    reuse: bool = False
 
     def __post_init__(self):
         self._memo: dict = {}
 
     def _once(self, key, build):
         if key not in self._memo:
-            self._memo[key] = materialize(build())
+            self._memo[key] = materialize(build()) if self.reuse else build()
         return self._memo[key]
 
     def candidates(self) -> DataFrame:
