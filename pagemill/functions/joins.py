@@ -14,8 +14,8 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Hash-partition ``df`` on ``keys`` into ``max(task slots, shuffle partitions)``
-    partitions.
+    """Hash-partition ``df`` on ``keys`` into ``max(task slots, shuffle partitions,
+    input partitions)`` partitions, so partitions never grow beyond the input's.
 
     Text stages cost far more CPU per byte than the planner's size-based partition
     coalescing assumes: a table stored as one row group would otherwise be tokenised
@@ -26,5 +26,5 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     """
     spark = df.sparkSession
     shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    n = max(spark.sparkContext.defaultParallelism, shuffle)
+    n = max(spark.sparkContext.defaultParallelism, shuffle, df.rdd.getNumPartitions())
     return df.repartition(n, *keys) if keys else df.repartition(n)
