@@ -369,8 +369,7 @@ def approx_body_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def approx_distinct_urls_per_keyword(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct resolved URLs per keyword (exact below 100)."""
     rows = _ingest(spark, root, reuse=True).resolved().where(F.col("url").isNotNull())
-    return SK.approx_distinct_per_key(rows, "keyword", "url").withColumnRenamed(
-        "urls_estimate", "urls_estimate")
+    return SK.approx_distinct_per_key(rows, "keyword", "url", "urls_estimate")
 
 
 def approx_top_terms(spark: SparkSession, root: str) -> DataFrame:
@@ -450,3 +449,11 @@ def tagging_agreement(spark: SparkSession, root: str) -> DataFrame:
     latest = TM.latest_tagging(t.tagged_pages).join(
         t.corpus_pages.select(F.col("id").alias("pageid")), "pageid", "left_semi")
     return agree(tag(t.corpus_pages, t.lexicon, KOREAN), latest)
+
+
+def own_tagging_term_weights(spark: SparkSession, root: str) -> DataFrame:
+    """The term index computed from the lexicon tagger's output instead of the
+    analyser's tagging, for comparison with term_weights."""
+    from pagemill.operators.tagging import token_tagging as tag
+    t = Tables(spark, root)
+    return WT.term_weights(tag(t.corpus_pages, t.lexicon, KOREAN), KOREAN)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def approx_distinct_per_key(rows: DataFrame, key: str, value: str, rsd: float = 0.01,
+def approx_distinct_per_key(rows: DataFrame, key: str, value: str, name: str, rsd: float = 0.01,
                             exact_below: int = 100) -> DataFrame:
     """HyperLogLog++ estimate of distinct ``value`` per ``key``.
 
@@ -20,7 +20,7 @@ def approx_distinct_per_key(rows: DataFrame, key: str, value: str, rsd: float =
     exact = (rows.join(small, key, "left_semi").select(key, value).distinct()
              .groupBy(key).agg(F.count(F.lit(1)).alias("exact")))
     return (est.join(exact, key, "left")
-            .select(key, F.coalesce(F.col("exact"), F.col("est")).cast("double").alias(f"{value}s_estimate")))
+            .select(key, F.coalesce(F.col("exact"), F.col("est")).cast("double").alias(name)))
 
 
 def top_terms(counts: DataFrame, k: int = 100) -> DataFrame:
