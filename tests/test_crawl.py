@@ -28,6 +28,7 @@ def feed(spark, rows):
     return spark.createDataFrame(full, FEED_CAPTURES)
 
 
+# Made-up feed responses; TRUNCATED is deliberately cut off mid-document.
 GOOD = ("<rss><channel><title>t</title><link>https://search.example</link>"
         "<item><link>https://link.portal.example/r/1</link><pubDate>Tue, 04 Oct 2016 19:07:42 +0900</pubDate></item>"
         "<item><title>no link</title></item>"

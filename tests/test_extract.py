@@ -13,6 +13,7 @@ UTF8 = "text/html; charset=UTF-8"
 
 
 def test_decode_rules():
+    # b"\xff\xfe" is deliberately invalid UTF-8.
     assert decode_bytes(bytes.fromhex("C7D1B1DB"), "text/html") == "한글"
     assert decode_bytes("한글".encode(), "text/html;charset=utf-8") == "한글"
     assert decode_bytes("한글".encode(), "TEXT/HTML; CHARSET=UTF-8") == "한글"
@@ -49,6 +50,7 @@ def test_news_without_title_is_an_error(spark):
 
 
 def test_news_captions_and_scrubs(spark):
+    # Made-up page; the address in it is invented for the test.
     html = ('<h3 id="articleTitle"> T </h3><div id="articleBodyContents">'
             '<span class="end_photo_org"><em>cap</em></span>cap x cap [note] mail a@b.com ok ▶ more</div>')
     row, cap = news_rows(spark, html)

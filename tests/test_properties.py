@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pagemill import jobs
 from pagemill.functions import text as TX
 
+# Random made-up texts built from the characters the scrub and split rules act on.
 ALPHABET = st.sampled_from(list("ab .?!\n\r@x.com[]()【】▶☞가나다1_"))
 TEXTS = st.lists(st.text(alphabet=ALPHABET, max_size=40), min_size=1, max_size=25)
 

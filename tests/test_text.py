@@ -16,6 +16,7 @@ def scrubbed(spark, s):
     return one(spark, lambda c: TX.related_tail_scrub(TX.bracket_scrub(TX.email_scrub(c))), s)
 
 
+# The e-mail addresses below are made up for the test.
 @pytest.mark.parametrize("text,expected", [
     ("a.b@x.com end", " end"),
     ("see (a@x.com) now", "see ( now"),
