@@ -92,10 +92,10 @@ def upsert_terms(stored: DataFrame, incoming: DataFrame, id_base: DataFrame,
                       *[cols[c].alias(c) for c in ("cnt", "tf", "tfidf")]))
     old = merged.where(F.col("id").isNotNull())
     new = merged.where(F.col("id").isNull())
-    if partitions is not None:
-        new = new.repartition(partitions, "pageid", "word")
-    else:
-        new = new.repartition("pageid", "word")
+    n = partitions or int(new.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    # An explicit count: the adaptive planner never re-sizes it, so a recomputed
+    # partition holds the same rows in the same order and gets the same ids.
+    new = new.repartition(n, "pageid", "word")
     new = (new.sortWithinPartitions("pageid", "word")
            .crossJoin(F.broadcast(id_base))
            .withColumn("id", F.col("base") + F.monotonically_increasing_id())

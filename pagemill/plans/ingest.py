@@ -139,7 +139,8 @@ def with_new_ids(batch: DataFrame, id_base: DataFrame, key: str = "url",
     repartition and sort on ``key`` the row order inside each partition is fixed, so
     ``monotonically_increasing_id`` gives the same distinct ids on any recomputation.
     """
-    parts = batch.repartition(partitions, key) if partitions else batch.repartition(key)
+    n = partitions or int(batch.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    parts = batch.repartition(n, key)
     return (parts.sortWithinPartitions(key)
             .crossJoin(F.broadcast(id_base))
             .withColumn("id", F.col("base") + F.monotonically_increasing_id())
