@@ -1,6 +1,7 @@
 """Property tests: expressions against plain-Python statements of the same rules, and
 results that must not depend on partitioning."""
 
+import datetime as dt
 import re
 
 from hypothesis import given, settings
@@ -54,3 +55,32 @@ def test_weights_do_not_depend_on_partitioning(spark, sf001):
         finally:
             spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert run(3) == run(17)
+
+
+@settings(max_examples=30, deadline=None)
+@given(st.lists(st.text(alphabet=st.characters(blacklist_categories=("Cs",)), max_size=12),
+                min_size=1, max_size=20))
+def test_percent_encoding_matches_rfc3986_unreserved(spark, words):
+    from urllib.parse import quote
+    df = spark.createDataFrame([(w,) for w in words], "w string")
+    for r in df.select("w", TX.percent_encode(F.col("w")).alias("e")).collect():
+        assert r.e == quote(r.w, safe="")
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.tuples(st.datetimes(min_value=dt.datetime(1971, 1, 1), max_value=dt.datetime(2099, 12, 31)),
+                          st.integers(min_value=-14 * 60, max_value=14 * 60),
+                          st.booleans()), min_size=1, max_size=20))
+def test_rfc822_matches_strptime(spark, cases):
+    texts = []
+    for local, offset_min, weekday in cases:
+        local = local.replace(microsecond=0)
+        sign = "+" if offset_min >= 0 else "-"
+        off = f"{sign}{abs(offset_min) // 60:02d}{abs(offset_min) % 60:02d}"
+        body = local.strftime("%d %b %Y %H:%M:%S ") + off
+        texts.append(local.strftime("%a, ") + body if weekday else body)
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    for r in df.select("t", TX.parse_rfc822(F.col("t")).alias("p")).collect():
+        fmt = "%a, %d %b %Y %H:%M:%S %z" if "," in r.t else "%d %b %Y %H:%M:%S %z"
+        want = dt.datetime.strptime(r.t, fmt).astimezone(dt.timezone.utc).replace(tzinfo=None)
+        assert r.p == want
