@@ -32,5 +32,5 @@ def test_agreement_counts_multiset_overlap(spark):
     ref = spark.createDataFrame([(1, [("a", "Noun", True), ("a", "Noun", True), ("b", "Verb", True)])], schema)
     own = spark.createDataFrame([(1, [("a", "Noun", True), ("b", "Noun", True)])], schema)
     r = tagging_agreement(own, ref).first()
-    assert (r.reference_tokens, r.own_tokens, r.agreeing) == (3, 2, 1)
+    assert (r.analyser_tokens, r.own_tokens, r.agreeing) == (3, 2, 1)
     assert abs(r.agreement - 1 / 3) < 1e-12
