@@ -455,5 +455,7 @@ def own_tagging_term_weights(spark: SparkSession, root: str) -> DataFrame:
     """The term index computed from the lexicon tagger's output instead of the
     analyser's tagging, for comparison with term_weights."""
     from pagemill.operators.tagging import token_tagging as tag
+    from pagemill.sources.workspace import materialize
     t = Tables(spark, root)
-    return WT.term_weights(tag(t.corpus_pages, t.lexicon, KOREAN), KOREAN)
+    # The term index reads the tagging from several branches; tag once.
+    return WT.term_weights(materialize(tag(t.corpus_pages, t.lexicon, KOREAN)), KOREAN)
