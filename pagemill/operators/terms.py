@@ -104,43 +104,66 @@ def term_selection(latest: DataFrame, lang: LanguageProfile = KOREAN) -> DataFra
                     F.col("x.word").alias("word")))
 
 
-def name_lookup(latest: DataFrame, lang: LanguageProfile = KOREAN) -> DataFrame:
-    """``(pageid, sub, name)``: for every substring of a page's likely proper nouns, the
-    first name (in names order) that contains it.
+def with_name_lookup(df: DataFrame, lang: LanguageProfile = KOREAN) -> DataFrame:
+    """Add ``uniq``: ``struct(sub, idx, name)`` for every substring of the row's
+    ``names``, keeping the first name (in names order) that holds it.
 
     A term can only be inside a name if it is one of the name's substrings, so this
-    turns "first name containing the term" into an equi-join.  The expansion and the
-    keep-first step run inside each page row: sort ``(sub, index)`` pairs and keep the
-    first of each run, which costs O(k log k) per page instead of a shuffle.
+    turns "first name containing the term" into an equi-join on the substring.  The
+    expansion and the keep-first step run inside each page row: sort ``(sub, index)``
+    pairs and keep the first of each run (paired with its predecessor by
+    ``zip_with``), which costs O(k log k) per page instead of a shuffle.
     """
     n = lang.phrase_length
     subs = F.expr(
         f"flatten(transform(names, (nm, i) -> flatten(transform(sequence(1, {n}), s ->"
         f" transform(sequence(1, {n} - s + 1), l -> named_struct('sub', substring(nm, s, l),"
-        f" 'idx', i))))))")
-    return (latest
-            .select("pageid", names_expr(lang).alias("names"))
-            .select("pageid", "names", F.array_sort(subs).alias("subs"))
-            .select("pageid", "names", F.expr(
-                "filter(zip_with(subs, concat(array(CAST(NULL AS struct<sub: string, idx: int>)),"
-                " slice(subs, 1, greatest(size(subs) - 1, 0))),"
-                " (x, p) -> IF(p IS NULL OR p.sub != x.sub, x, NULL)), x -> x IS NOT NULL)").alias("uniq"))
+        f" 'idx', i, 'name', nm))))))")
+    uniq = F.expr(
+        "filter(zip_with(_subs, concat(array(CAST(NULL AS struct<sub: string, idx: int, name: string>)),"
+        " slice(_subs, 1, greatest(size(_subs) - 1, 0))),"
+        " (x, p) -> IF(p IS NULL OR p.sub != x.sub, x, NULL)), x -> x IS NOT NULL)")
+    return df.withColumn("_subs", F.array_sort(subs)).withColumn("uniq", uniq).drop("_subs")
+
+
+def name_lookup(latest: DataFrame, lang: LanguageProfile = KOREAN) -> DataFrame:
+    """``(pageid, sub, name)`` rows of :func:`with_name_lookup`."""
+    return (with_name_lookup(latest.select("pageid", names_expr(lang).alias("names")), lang)
             .select("pageid", F.expr("inline(transform(uniq, x -> named_struct("
-                                     "'sub', x.sub, 'name', names[x.idx])))")))
+                                     "'sub', x.sub, 'name', x.name)))")))
+
 
+def canonicalize(pages: DataFrame, items: str, fields: dict[str, str]) -> DataFrame:
+    """Explode each page's ``items`` (structs with ``original`` and ``fields``) with the
+    canonical word: the name of the same page whose substring equals ``original``.
 
-def canonicalize(terms: DataFrame, lookup: DataFrame, word_col: str = "original") -> DataFrame:
-    """Left equi-join of terms with :func:`name_lookup`; adds ``word``."""
-    lk = lookup.withColumnRenamed("pageid", "_lk_pageid")
-    joined = terms.join(lk, (terms.pageid == lk._lk_pageid) & (terms[word_col] == lk.sub), "left")
-    return joined.withColumn("word", F.coalesce(F.col("name"), F.col(word_col))).drop(
-        "_lk_pageid", "sub", "name")
+    ``pages`` must carry ``uniq`` from :func:`with_name_lookup`.  Items and lookup
+    entries become one stream keyed by ``(pageid, key)`` and a window over that key
+    hands each item its entry's name.  The page partitioning already clusters every
+    such key, so this needs no shuffle beyond it (a join would re-shuffle on both
+    keys).
+    """
+    nulls = ", ".join(f"'{f}', CAST(NULL AS {t})" for f, t in fields.items())
+    vals = ", ".join(f"'{f}', x.{f}" for f in fields)
+    stream = pages.select("pageid", F.expr(
+        f"inline(concat(transform({items}, x -> named_struct('key', x.original, 'is_item', true, {vals},"
+        f" 'name', CAST(NULL AS STRING))),"
+        f" transform(uniq, u -> named_struct('key', u.sub, 'is_item', false, {nulls}, 'name', u.name))))"))
+    w = Window.partitionBy("pageid", "key")
+    return (stream.withColumn("_name", F.max("name").over(w))
+            .where(F.col("is_item"))
+            .select("pageid", *fields, F.col("key").alias("original"),
+                    F.coalesce(F.col("_name"), F.col("key")).alias("word")))
 
 
 def phrase_canonicalization(latest: DataFrame, lang: LanguageProfile = KOREAN) -> DataFrame:
-    terms = term_selection(latest, lang).withColumnRenamed("word", "original")
-    return canonicalize(terms, name_lookup(latest, lang)).select(
-        "pageid", "tok_no", "original", "word")
+    pages = with_name_lookup(
+        latest.select("pageid", selection_expr(lang).alias("sel0"), names_expr(lang).alias("names"))
+        .select("pageid", F.expr(_emitted("sel0")).alias("sel"), "names"), lang)
+    pages = pages.withColumn("items", F.expr(
+        "transform(sel, x -> named_struct('tok_no', x.tok_no, 'original', x.word))"))
+    return canonicalize(pages, "items", {"tok_no": "INT"}).select(
+        "pageid", F.col("tok_no").cast("int").alias("tok_no"), "original", "word")
 
 
 def blank_expr(word: Column, lang: LanguageProfile = KOREAN) -> Column:
@@ -157,21 +180,25 @@ def final_term_counts(latest: DataFrame, lang: LanguageProfile = KOREAN) -> Data
     """``(pageid, word, cnt, page_terms)`` after selection, canonicalisation and
     blanking.
 
-    Counts are pre-aggregated per selected word before the canonicalisation join, so
-    the join and the second aggregation move one row per distinct page term instead
-    of one per token.  ``page_terms`` (all emitted terms of the page) is taken from the
-    page row itself, so term frequency needs no window.
+    Each page row emits its selected terms and its substring-to-name entries as one
+    stream keyed by ``(pageid, key)``; a single aggregate then counts the term rows and
+    picks up the name of the same key, which is the canonicalisation join and the
+    per-term pre-aggregation in one shuffle.  ``page_terms`` (all emitted terms of the
+    page) comes from the page row itself, so term frequency needs no window.
     """
-    pages = latest.select("pageid", selection_expr(lang).alias("sel")).select(
-        "pageid", F.expr(_emitted("sel")).alias("sel"))
-    per_word = (pages
-                .select("pageid", F.size("sel").alias("page_terms"),
-                        F.explode("sel.word").alias("original"))
-                .groupBy("pageid", "original")
-                .agg(F.count(F.lit(1)).alias("c"), F.max("page_terms").alias("page_terms")))
-    canon = canonicalize(per_word, name_lookup(latest, lang))
-    return (canon
-            .select("pageid", blank_expr(F.col("word"), lang).alias("word"), "c", "page_terms")
+    pages = with_name_lookup(
+        latest.select("pageid", selection_expr(lang).alias("sel0"), names_expr(lang).alias("names"))
+        .select("pageid", F.expr(_emitted("sel0")).alias("sel"), "names"), lang)
+    rows = pages.select(
+        "pageid", F.size("sel").alias("page_terms"),
+        F.expr("inline(concat("
+               "transform(sel, x -> named_struct('key', x.word, 'c', 1L, 'name', CAST(NULL AS STRING))),"
+               " transform(uniq, u -> named_struct('key', u.sub, 'c', 0L, 'name', u.name))))"))
+    keyed = (rows.groupBy("pageid", "key")
+             .agg(F.sum("c").alias("c"), F.max("name").alias("name"), F.max("page_terms").alias("page_terms"))
+             .where(F.col("c") > 0))
+    word = blank_expr(F.coalesce(F.col("name"), F.col("key")), lang)
+    return (keyed.select("pageid", word.alias("word"), "c", "page_terms")
             .groupBy("pageid", "word")
             .agg(F.sum("c").cast("double").alias("cnt"), F.max("page_terms").alias("page_terms")))
 
@@ -224,14 +251,14 @@ def sentence_terms(latest: DataFrame, lang: LanguageProfile = KOREAN) -> DataFra
     sel = selection_expr(lang)
     # Each token's sentence number as an array aligned with the tokens, so terms and
     # sentences pair up with one zip instead of index lookups inside lambdas.
-    rows = (with_sentences(latest.select("pageid", "tokens"), lang)
-            .select("pageid", sel.alias("sel"), F.expr(
-                "flatten(transform(sents, s -> array_repeat(s.sent_no, s.len)))").alias("sent_of"))
-            .select("pageid", F.expr(
-                "inline(filter(zip_with(sel, sent_of, (x, sn) -> named_struct("
-                "'sent_no', sn, 'tok_no', x.tok_no, 'original', x.word)),"
-                " y -> y.original IS NOT NULL AND y.original != ''))")))
-    canon = canonicalize(rows, name_lookup(latest, lang))
+    pages = (with_sentences(latest.select("pageid", "tokens", "phrases"), lang)
+             .select("pageid", sel.alias("sel"), names_expr(lang).alias("names"), F.expr(
+                 "flatten(transform(sents, s -> array_repeat(s.sent_no, s.len)))").alias("sent_of"))
+             .select("pageid", "names", F.expr(
+                 "filter(zip_with(sel, sent_of, (x, sn) -> named_struct("
+                 "'sent_no', sn, 'tok_no', x.tok_no, 'original', x.word)),"
+                 " y -> y.original IS NOT NULL AND y.original != '')").alias("items")))
+    canon = canonicalize(with_name_lookup(pages, lang), "items", {"sent_no": "INT", "tok_no": "INT"})
     return canon.select("pageid", "sent_no", "tok_no",
                         blank_expr(F.col("word"), lang).alias("word"))
 
