@@ -242,42 +242,58 @@ def token_sentences(latest: DataFrame, lang: LanguageProfile = KOREAN) -> DataFr
                 f" 'line', {sentence_line_expr()})))")))
 
 
-def sentence_terms(latest: DataFrame, lang: LanguageProfile = KOREAN) -> DataFrame:
-    """Final terms with their sentence: ``(pageid, sent_no, tok_no, word)``.
+def _sentence_stream(latest: DataFrame, lang: LanguageProfile = KOREAN) -> DataFrame:
+    """Final terms with their sentence, plus one marker row per sentence that carries
+    its line: ``(pageid, sent_no, tok_no, line, word)``; term rows have a NULL line,
+    markers a NULL ``tok_no`` and word.
 
     Selection within a sentence equals selection over the page, because a sentence
-    always starts right after a punctuation token, which is never a number.
+    always starts right after a punctuation token, which is never a number.  Markers
+    let sentences without terms survive the grouping without a join.
     """
     sel = selection_expr(lang)
     # Each token's sentence number as an array aligned with the tokens, so terms and
     # sentences pair up with one zip instead of index lookups inside lambdas.
     pages = (with_sentences(latest.select("pageid", "tokens", "phrases"), lang)
              .select("pageid", sel.alias("sel"), names_expr(lang).alias("names"), F.expr(
-                 "flatten(transform(sents, s -> array_repeat(s.sent_no, s.len)))").alias("sent_of"))
-             .select("pageid", "names", F.expr(
+                 "flatten(transform(sents, s -> array_repeat(s.sent_no, s.len)))").alias("sent_of"),
+                     F.expr(f"transform(sents, s -> named_struct('sent_no', s.sent_no,"
+                            f" 'tok_no', CAST(NULL AS INT), 'original', CAST(NULL AS STRING),"
+                            f" 'line', {sentence_line_expr()}))").alias("markers"))
+             .select("pageid", "names", F.concat(F.expr(
                  "filter(zip_with(sel, sent_of, (x, sn) -> named_struct("
-                 "'sent_no', sn, 'tok_no', x.tok_no, 'original', x.word)),"
-                 " y -> y.original IS NOT NULL AND y.original != '')").alias("items")))
-    canon = canonicalize(with_name_lookup(pages, lang), "items", {"sent_no": "INT", "tok_no": "INT"})
-    return canon.select("pageid", "sent_no", "tok_no",
-                        blank_expr(F.col("word"), lang).alias("word"))
+                 "'sent_no', sn, 'tok_no', x.tok_no, 'original', x.word, 'line', CAST(NULL AS STRING))),"
+                 " y -> y.original IS NOT NULL AND y.original != '')"), F.col("markers")).alias("items")))
+    canon = canonicalize(with_name_lookup(pages, lang), "items",
+                         {"sent_no": "INT", "tok_no": "INT", "line": "STRING"})
+    return canon.select("pageid", "sent_no", "tok_no", "line",
+                        F.when(F.col("tok_no").isNotNull(), blank_expr(F.col("word"), lang)).alias("word"))
+
+
+def sentence_terms(latest: DataFrame, lang: LanguageProfile = KOREAN) -> DataFrame:
+    """Final terms with their sentence: ``(pageid, sent_no, tok_no, word)``."""
+    return (_sentence_stream(latest, lang).where(F.col("tok_no").isNotNull())
+            .select("pageid", "sent_no", "tok_no", "word"))
 
 
 def sentence_term_arrays(latest: DataFrame, lang: LanguageProfile = KOREAN,
-                         sentences: DataFrame | None = None) -> DataFrame:
+                         min_chars: int | None = None) -> DataFrame:
     """One ordered term array per token sentence, repeats kept, trailing blanks
-    dropped; sentences without terms get an empty array."""
-    sentences = token_sentences(latest, lang) if sentences is None else sentences
-    grouped = (sentence_terms(latest, lang)
+    dropped; sentences without terms get an empty array.  With ``min_chars`` only
+    sentences whose line has at least that many characters are kept.
+
+    Terms and sentence markers share the page partitioning, so the grouping by
+    sentence needs no shuffle of its own.
+    """
+    term = F.when(F.col("tok_no").isNotNull(), F.struct("tok_no", "word"))
+    grouped = (_sentence_stream(latest, lang)
                .groupBy("pageid", "sent_no")
-               .agg(F.sort_array(F.collect_list(F.struct("tok_no", "word"))).alias("ts")))
+               .agg(F.sort_array(F.collect_list(term)).alias("ts"), F.max("line").alias("line")))
+    if min_chars is not None:
+        grouped = grouped.where(F.char_length("line") >= min_chars)
     text = F.expr("transform(ts, x -> x.word)")
-    joined = (sentences.select("pageid", "sent_no")
-              .join(grouped, ["pageid", "sent_no"], "left")
-              .select("pageid", "sent_no",
-                      F.coalesce(text, F.expr("CAST(array() AS array<string>)")).alias("text")))
     last_kept = F.expr(
         "coalesce(array_max(filter(transform(text, (w, i) -> IF(w != '', i + 1, NULL)),"
         " x -> x IS NOT NULL)), 0)")
-    return joined.select("pageid", F.col("sent_no").cast("int").alias("sent_no"),
-                         F.slice("text", F.lit(1), last_kept).alias("text"))
+    return (grouped.select("pageid", F.col("sent_no").cast("int").alias("sent_no"), text.alias("text"))
+            .select("pageid", "sent_no", F.slice("text", F.lit(1), last_kept).alias("text")))
