@@ -7,9 +7,11 @@ terms and cutting sentences costs no shuffle; the "previous token" rule is an in
 lookup ``tokens[i - 1]`` rather than a window.
 
 Rule order is fixed: term selection, then phrase canonicalisation, then particle
-blanking.  Canonicalisation is an equi-join: every likely proper noun (a phrase of
-exactly ``phrase_length`` characters) is expanded in-row into its substrings, each
-substring keeps the first name that holds it, and terms join on ``(pageid, word)``.
+blanking.  Canonicalisation is a keyed lookup: every likely proper noun (a phrase of
+exactly ``phrase_length`` characters) is expanded in-row into its substrings and
+each substring keeps the first name that holds it.  Terms and those entries are then
+grouped (or windowed) together by ``(pageid, key)``, which the page partitioning of
+the latest tagging already clusters, so no further shuffle is needed.
 """
 
 from __future__ import annotations
