@@ -6,8 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagemill.functions.text import (bracket_scrub, email_scrub, related_tail_scrub, route_kind,
-                                     split_sentences)
+from pagemill.functions.text import route_kind, split_sentences
 from pagemill.profiles import KOREAN, PORTAL, LanguageProfile, SiteProfile
 
 
