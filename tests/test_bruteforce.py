@@ -58,3 +58,44 @@ def test_ingest_and_rejections(spark, case):
     assert got == accepted
     rej = {r.item: r.reason for r in jobs.ingest_rejections(spark, root).collect()}
     assert rej == BF.rejections(feeds, http, pages)
+
+
+def test_pending_fetches_and_yield(spark, case, data_dir):
+    root, feeds, http, pages = case
+    cands = BF.candidates(feeds)
+    res = BF.resolve(cands, http)
+    dedup = BF.dedup(res, pages)
+    last = BF.latest(http, "url")
+    want = {}
+    for link in cands.link.unique():
+        loc = last.loc[link, "location"] if link in last.index else None
+        if loc is None or loc == "":
+            want.setdefault(link, "link")
+    for u in dedup:
+        if u not in last.index or last.loc[u, "status"] != 200:
+            want.setdefault(u, "page")
+    urls = [u for u in http.url.unique() if BF.kind(u) == "blog"]
+    for u in urls:
+        if u in last.index and last.loc[u, "status"] == 200:
+            doc = BF.parse_capture(last.loc[u])
+            frame = doc.id("mainFrame")
+            if frame is not None:
+                furl = "https://blog.portal.example" + (frame.attrs.get("src") or "")
+                ok = http[(http.url == furl) & (http.status == 200)]
+                if ok.empty:
+                    want.setdefault(furl, "frame")
+    got = {r.url: r.stage for r in jobs.pending_page_fetches(spark, root).collect()}
+    assert got == want
+
+    _, _, _, accepted = BF.ingest(feeds, http, pages)
+    kws = sorted({k.strip() for k in pd.read_parquet(os.path.join(root, "search_keywords.parquet")).keyword
+                  if k.strip()})
+    expected = {}
+    for k in kws:
+        hits = int((cands.keyword == k).sum())
+        resolved = res[(res.keyword == k) & res.url.notna()].url.nunique()
+        new_urls = sum(1 for d in dedup.values() if k in d["keywords"])
+        stored = sum(1 for u, d in dedup.items() if k in d["keywords"] and u in accepted)
+        expected[k] = (hits, resolved, new_urls, stored)
+    got = {r.keyword: (r.hits, r.resolved, r.new_urls, r.stored) for r in jobs.crawl_yield_by_keyword(spark, root).collect()}
+    assert got == expected
