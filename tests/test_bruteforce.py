@@ -99,3 +99,23 @@ def test_pending_fetches_and_yield(spark, case, data_dir):
         expected[k] = (hits, resolved, new_urls, stored)
     got = {r.keyword: (r.hits, r.resolved, r.new_urls, r.stored) for r in jobs.crawl_yield_by_keyword(spark, root).collect()}
     assert got == expected
+
+
+def test_feed_items_dates_and_candidates(spark, case):
+    root, feeds, http, pages = case
+    items = BF.feed_items(feeds)
+    want = sorted((r.capture_id, r.item_no, r.pub_date_text, None if pd.isna(r.published) else r.published)
+                  for r in items.itertuples())
+    got = sorted((r.capture_id, r.item_no, r.pub_date_text, r.published)
+                 for r in jobs.feed_date_parse(spark, root).collect())
+    assert got == want
+    cands = BF.candidates(feeds)
+    want_c = sorted((r.keyword, r.vertical, r.link, None if pd.isna(r.published) else r.published)
+                    for r in cands.itertuples())
+    got_c = sorted((r.keyword, r.vertical, r.link, r.published) for r in jobs.candidate_union(spark, root).collect())
+    assert got_c == want_c
+    stored = set(pages.url)
+    res = BF.resolve(cands, http)
+    want_n = sorted((r.keyword, r.link, r.url) for r in res.itertuples() if r.url is not None and r.url not in stored)
+    got_n = sorted((r.keyword, r.link, r.url) for r in jobs.new_url_anti_join(spark, root).collect())
+    assert got_n == want_n
