@@ -87,3 +87,17 @@ def test_snapshot_versions_are_atomic(spark):
     assert snap.versions() == [1, 2]
     assert [r.id for r in snap.read().collect()] == [2]
     assert [r.id for r in snap.read(1).collect()] == [1]
+
+
+def test_index_refresh_rerun_gives_same_table(spark, sf001):
+    from pagemill.sources.tables import Tables
+    t = Tables(spark, sf001)
+    table = TermTable(spark, t.docword_store, folder())
+    weights = jobs.corpus_weights(t.corpus_pages, t.tagged_pages)
+    first = sorted(map(tuple, table.merge(weights).collect()))
+    again = sorted(map(tuple, table.merge(weights).collect()))
+    assert first == again
+    stored = {(r.pageid, r.word): r.id for r in t.docword_store.collect()}
+    merged = {(r[1], r[2]): r[0] for r in first}
+    assert all(merged[k] == v for k, v in stored.items())
+    assert len(set(merged.values())) == len(merged)
