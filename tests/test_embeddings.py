@@ -70,3 +70,13 @@ def test_training_sentences_need_two_terms(spark, sf001):
     rows = jobs.training_sentences(spark, sf001)
     assert rows.count() > 0
     assert rows.where(F.size("text") < 2).count() == 0
+
+
+def test_end_to_end_vocabulary_and_vectors(spark, sf001):
+    import math
+
+    from pagemill import jobs
+    vectors = {r.word: r.vector for r in jobs.embedding_training(spark, sf001).collect()}
+    vocab = {r.word for r in jobs.training_vocabulary(spark, sf001).collect()}
+    assert vectors.keys() == vocab and vocab
+    assert all(len(v) == 200 and all(math.isfinite(x) for x in v) for v in vectors.values())
