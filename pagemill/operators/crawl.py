@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagemill.functions.joins import spread
 from pagemill.functions.text import parse_rfc822, percent_encode, route_kind, strip_ws
 from pagemill.profiles import PORTAL, SiteProfile
 
@@ -27,12 +26,6 @@ def latest_per(df: DataFrame, keys, order) -> DataFrame:
     return (df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn"))
 
 
-def latest_per_spread(df: DataFrame, keys, order) -> DataFrame:
-    """:func:`latest_per` over an explicit hash partitioning on ``keys`` sized to the
-    cluster, for inputs that feed a CPU-heavy stage (HTML parsing)."""
-    return latest_per(spread(df, *keys), keys, order)
-
-
 # ------------------------------------------------------------------ keywords
 
 def trimmed_keywords(keywords: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from pagemill.functions.charset import decode_bytes
 from pagemill.functions.html import Document, within
 from pagemill.functions.text import (blog_date_millis, bracket_scrub, email_scrub,
                                      related_tail_scrub, remove_captions, route_kind)
-from pagemill.operators.crawl import latest_per_spread
+from pagemill.operators.crawl import latest_per
 from pagemill.profiles import PORTAL, SiteProfile
 from pagemill.sources.workspace import materialize
 
@@ -108,7 +108,7 @@ def ok_page_captures(http: DataFrame, site: SiteProfile = PORTAL, kind: str | No
         src = src.where(route_kind(F.col("url"), site.news_marker, site.blog_marker) == kind)
     if urls is not None:
         src = src.join(urls.select("url").distinct(), "url", "left_semi")
-    latest = latest_per_spread(src.select("url", "fetched_at", "response_id", "status", "content_type", "content")
+    latest = latest_per(src.select("url", "fetched_at", "response_id", "status", "content_type", "content")
                                .where(F.col("url").isNotNull()), ["url"], ["fetched_at", "response_id"])
     return latest.where(F.col("status") == site.ok_status).select("url", "content_type", "content")
 

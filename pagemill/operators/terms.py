@@ -19,7 +19,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagemill.functions.joins import spread
 from pagemill.functions.patterns import alternation, sql_list, sql_string
 from pagemill.profiles import KOREAN, LanguageProfile
 
@@ -28,12 +27,13 @@ def latest_tagging(tagged: DataFrame) -> DataFrame:
     """One tagging per page: the one with the greatest ``tagged_at``.
 
     Ties on ``tagged_at`` go to the greatest content hash, so the choice is repeatable.
-    One hash shuffle on ``pageid`` and a sort inside each partition; the result stays
-    partitioned by ``pageid`` for everything downstream.
+    ``row_number() = 1`` is planned with a map-side group limit, so a page tagged very
+    many times ships one row per map partition; the one hash shuffle on ``pageid``
+    leaves the result partitioned by page for everything downstream.
     """
     w = Window.partitionBy("pageid").orderBy(
         F.col("tagged_at").desc(), F.xxhash64("tokens", "phrases").desc())
-    return (spread(tagged.where(F.col("pageid").isNotNull()), "pageid")
+    return (tagged.where(F.col("pageid").isNotNull())
             .withColumn("_rn", F.row_number().over(w))
             .where(F.col("_rn") == 1)
             .select("pageid", "tokens", "phrases"))
