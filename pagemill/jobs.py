@@ -459,3 +459,21 @@ def own_tagging_term_weights(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     # The term index reads the tagging from several branches; tag once.
     return WT.term_weights(materialize(tag(t.corpus_pages, t.lexicon, KOREAN)), KOREAN)
+
+
+def keyword_term_profile(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 heaviest terms per search keyword: summed term weight over the stored
+    pages that the keyword's hits resolve to (each page once per keyword)."""
+    from pyspark.sql import Window
+    t = Tables(spark, root)
+    hits = (_ingest(spark, root).resolved().where(F.col("url").isNotNull())
+            .select("keyword", "url").distinct())
+    pages = hits.join(t.corpus_pages.select(F.col("id").alias("pageid"), "url"), "url").select(
+        "keyword", "pageid").distinct()
+    weights = WT.term_weights(TM.latest_tagging(t.tagged_pages), KOREAN)
+    scored = (pages.join(weights, "pageid")
+              .groupBy("keyword", "word")
+              .agg(F.sum("tfidf").alias("weight"), F.count(F.lit(1)).alias("pages")))
+    w = Window.partitionBy("keyword").orderBy(F.col("weight").desc(), F.col("word").asc())
+    return (scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= 20)
+            .select("keyword", F.col("rank").cast("int").alias("rank"), "word", "weight", "pages"))

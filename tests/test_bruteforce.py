@@ -119,3 +119,20 @@ def test_feed_items_dates_and_candidates(spark, case):
     want_n = sorted((r.keyword, r.link, r.url) for r in res.itertuples() if r.url is not None and r.url not in stored)
     got_n = sorted((r.keyword, r.link, r.url) for r in jobs.new_url_anti_join(spark, root).collect())
     assert got_n == want_n
+
+
+def test_keyword_term_profile(spark, case):
+    root, feeds, http, pages = case
+    res = BF.resolve(BF.candidates(feeds), http)
+    hits = res[res.url.notna()][["keyword", "url"]].drop_duplicates()
+    kp = hits.merge(pages[["id", "url"]], on="url")[["keyword", "id"]].drop_duplicates()
+    w = jobs.term_weights(spark, root).toPandas()
+    m = kp.merge(w, left_on="id", right_on="pageid")
+    agg = m.groupby(["keyword", "word"]).agg(weight=("tfidf", "sum"), pages=("pageid", "size")).reset_index()
+    agg = agg.sort_values(["keyword", "weight", "word"], ascending=[True, False, True])
+    agg["rank"] = agg.groupby("keyword").cumcount() + 1
+    want = sorted((r.keyword, r.rank, r.word, round(r.weight, 9), r.pages)
+                  for r in agg[agg["rank"] <= 20].itertuples())
+    got = sorted((r.keyword, r.rank, r.word, round(r.weight, 9), r.pages)
+                 for r in jobs.keyword_term_profile(spark, root).collect())
+    assert got == want
