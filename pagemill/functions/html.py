@@ -53,7 +53,7 @@ class Element:
             node = stack.pop()
             if isinstance(node, str):
                 out.append(node)
-            elif node.tag not in RAW_TEXT:
+            elif node is not None and node.tag not in RAW_TEXT:
                 stack.extend(reversed(node.children))
         return "".join(out)
 
@@ -84,6 +84,10 @@ class _TreeBuilder(HTMLParser):
                 del self.stack[i:]
                 return
 
+    def handle_comment(self, data):
+        # A comment is a child node without text.
+        self.stack[-1].children.append(None)
+
     def handle_data(self, data):
         if data:
             self.stack[-1].children.append(data)

@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 
 # E-mail scrub passes, applied in this order: whole address plus one trailing
 # non-space character, then "name@", then "@domain" plus one trailing character.
-EMAIL_PATTERNS = (
-    r"(\w+\.)*\w+@(\w+\.)+[A-Za-z]+\S",
-    r"(\w+\.)*\w+@",
-    r"@(\w+\.)+[A-Za-z]+\S",
-)
+#
+# A name is (\w+\.)*\w+ and a domain (\w+\.)+[A-Za-z]+\S, written so that long runs of
+# words and dots neither backtrack nor recurse.  A name can only start where no longer one
+# does: not behind "w" or "w.", unless the match before ended there.  A domain takes one
+# more label as long as some later label can still end it.
+_NAME = r"(?:\G|(?<=\G\.)|(?<!\w)(?<!\w\.))\w++(?:\.\w++)*+@"
+_DOMAIN = r"(?:\w++\.(?=(?:[0-9_]\w*+\.)*+[A-Za-z]+\S))++[A-Za-z]+\S"
+EMAIL_PATTERNS = (_NAME + _DOMAIN, _NAME, "@" + _DOMAIN)
 
 # Bracketed asides, shortest match on one line: square, round, then lenticular.
 BRACKET_PATTERNS = (

@@ -26,7 +26,7 @@ from pagemill.profiles import KOREAN, PORTAL
 from pagemill.schemas import PAGE
 from pagemill.sources.snapshots import AppendTable
 from pagemill.sources.tables import Tables
-from pagemill.sources.workspace import new_run_folder
+from pagemill.sources.workspace import materialize, new_run_folder
 
 
 def _latest(spark: SparkSession, root: str) -> DataFrame:
@@ -240,9 +240,11 @@ def blog_date_extract(spark: SparkSession, root: str) -> DataFrame:
 
 
 def failed_page_filter(spark: SparkSession, root: str) -> DataFrame:
-    """Extracted news and blog pages that passed every extraction step."""
-    extracted = EX.extracted_pages(_news_parsed(spark, root), _blog_resolved(spark, root), PORTAL)
-    kept, _ = EX.failed_page_filter(extracted)
+    """Extracted news and blog pages that passed every extraction step; the failed ones are
+    stored with their url and first error reason in a ``failed_pages`` run folder."""
+    extracted = materialize(EX.extracted_pages(_news_parsed(spark, root), _blog_resolved(spark, root), PORTAL))
+    kept, failed = EX.failed_page_filter(extracted)
+    failed.write.parquet(new_run_folder(spark, "failed_pages"))
     return kept
 
 
@@ -264,12 +266,11 @@ def run_ingest(spark: SparkSession, ingest: IN.Ingest, table: AppendTable,
     append read the same rows without recomputing the crawl.  Raises
     :class:`NoNewPages` and writes nothing to the table when the batch is empty.
     """
-    from pagemill.sources.workspace import materialize
     batch = ingest.accepted()
     staged = materialize(IN.with_new_ids(batch, next_id(table.read()))
                          .select("id", "url", "title", "body", "date"))
     if rejections_folder is not None:
-        ingest.rejections().write.mode("errorifexists").parquet(rejections_folder)
+        ingest.rejected_by_stage().write.mode("errorifexists").parquet(rejections_folder)
     if staged.isEmpty():
         raise IN.NoNewPages()
     table.append(staged)
@@ -455,7 +456,6 @@ def own_tagging_term_weights(spark: SparkSession, root: str) -> DataFrame:
     """The term index computed from the lexicon tagger's output instead of the
     analyser's tagging, for comparison with term_weights."""
     from pagemill.operators.tagging import token_tagging as tag
-    from pagemill.sources.workspace import materialize
     t = Tables(spark, root)
     # The term index reads the tagging from several branches; tag once.
     return WT.term_weights(materialize(tag(t.corpus_pages, t.lexicon, KOREAN)), KOREAN)

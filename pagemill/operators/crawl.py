@@ -72,9 +72,13 @@ def search_feed_items(feeds: DataFrame, site: SiteProfile = PORTAL) -> DataFrame
 
     ``from_xml`` parses each response with a declared schema; a response that is not
     well-formed XML parses to NULL and yields no item, while an item without a link
-    is dropped without affecting its siblings.
+    is dropped without affecting its siblings.  The parser stops at the end of the root
+    element, so what follows it is checked here: only white space, comments and
+    processing instructions may.
     """
-    parsed = (successful_feeds(feeds, site)
+    rest = F.substring_index("xml", "</rss", -1)
+    closed = ~F.contains("xml", F.lit("</rss")) | rest.rlike(r"^\s*+>(?:\s++|<!--(?s:.*?)-->|<\?(?s:.*?)\?>)*+$")
+    parsed = (successful_feeds(feeds, site).where(closed)
               .select("capture_id", "keyword", "vertical", "fetched_at",
                       F.from_xml("xml", FEED_SCHEMA, {"mode": "PERMISSIVE"}).alias("rss")))
     items = parsed.select("capture_id", "keyword", "vertical", "fetched_at",

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from pagemill.operators.terms import final_term_counts
 from pagemill.profiles import KOREAN, LanguageProfile
+from pagemill.sources.workspace import materialize
 
 
 def term_stats(latest: DataFrame, lang: LanguageProfile = KOREAN) -> DataFrame:
@@ -49,7 +50,8 @@ def weigh(repeated: DataFrame, n: DataFrame) -> DataFrame:
 
 
 def term_weights(latest: DataFrame, lang: LanguageProfile = KOREAN) -> DataFrame:
-    rep = repeated_terms(term_stats(latest, lang))
+    # Read twice, for the rows and for the corpus size, so extracted once and stored.
+    rep = materialize(repeated_terms(term_stats(latest, lang)))
     return weigh(rep, corpus_size(rep))
 
 
@@ -70,14 +72,13 @@ def top_terms_per_page(weights: DataFrame, k: int = 10) -> DataFrame:
 
 
 def upsert_terms(stored: DataFrame, incoming: DataFrame, id_base: DataFrame,
-                 updated=("tf", "tfidf"), partitions: int | None = None) -> DataFrame:
+                 updated=("tf", "tfidf")) -> DataFrame:
     """Merge incoming page terms into the stored term table.
 
     Matches keep the stored id and every column not in ``updated``; only-stored rows
     stay as they are; only-incoming rows get new ids.  ``id_base`` is a one-row frame
-    with the first free id.  New ids are ``base + monotonically_increasing_id()`` after
-    a hash repartition and sort on the key, which makes them distinct and the same on
-    every recomputation of a partition.
+    with the first free id.  New ids are ``base + monotonically_increasing_id()``: distinct,
+    but they follow the partitions, so store the result before reading it twice.
     """
     s = stored.alias("s")
     i = incoming.withColumn("pageid_present", F.lit(True)).alias("i")
@@ -92,12 +93,7 @@ def upsert_terms(stored: DataFrame, incoming: DataFrame, id_base: DataFrame,
                       *[cols[c].alias(c) for c in ("cnt", "tf", "tfidf")]))
     old = merged.where(F.col("id").isNotNull())
     new = merged.where(F.col("id").isNull())
-    n = partitions or int(new.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    # An explicit count: the adaptive planner never re-sizes it, so a recomputed
-    # partition holds the same rows in the same order and gets the same ids.
-    new = new.repartition(n, "pageid", "word")
-    new = (new.sortWithinPartitions("pageid", "word")
-           .crossJoin(F.broadcast(id_base))
+    new = (new.crossJoin(F.broadcast(id_base))
            .withColumn("id", F.col("base") + F.monotonically_increasing_id())
            .drop("base"))
     return old.unionByName(new.select(old.columns))

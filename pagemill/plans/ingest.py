@@ -103,15 +103,20 @@ class Ingest:
         return kept.join(d, "url").select("url", "title", "body", date.alias("date"))
 
     def rejections(self) -> DataFrame:
-        """Every candidate that did not become a page, with the first failing stage."""
+        """Every candidate that did not become a page, with the first reason."""
+        return self.rejected_by_stage().select("item", "reason")
+
+    def rejected_by_stage(self) -> DataFrame:
+        """``stage`` (``redirect``, ``routing``, ``fetch``, ``extraction`` or ``topic``),
+        ``item`` and ``reason`` of every candidate that did not become a page."""
         r = self.resolved()
         redirect = r.where(F.col("error").isNotNull()).select(
-            F.col("link").alias("item"), F.col("error").alias("reason"))
+            F.lit("redirect").alias("stage"), F.col("link").alias("item"), F.col("error").alias("reason"))
         urls = r.where(F.col("url").isNotNull()).select("url").distinct()
         kind = route_kind(F.col("url"), self.site.news_marker, self.site.blog_marker)
         urls = urls.withColumn("kind", kind)
         unsupported = urls.where(F.col("kind") == "unsupported").select(
-            F.col("url").alias("item"), F.lit("unsupported_site").alias("reason"))
+            F.lit("routing").alias("stage"), F.col("url").alias("item"), F.lit("unsupported_site").alias("reason"))
         stored = self.pages.select(F.col("url").alias("_s")).where(F.col("_s").isNotNull())
         todo = (urls.where(F.col("kind") != "unsupported")
                 .join(stored, F.col("url") == F.col("_s"), "left_anti"))
@@ -121,28 +126,24 @@ class Ingest:
                         .when(F.col("status").isin(*self.site.banned_statuses), F.lit("banned"))
                         .when(F.col("status") != self.site.ok_status, F.lit("unknown_status")))
         not_fetched = fetched.where(fetch_reason.isNotNull()).select(
-            F.col("url").alias("item"), fetch_reason.alias("reason"))
+            F.lit("fetch").alias("stage"), F.col("url").alias("item"), fetch_reason.alias("reason"))
         ex = self.extracted()
         body = F.col("body")
         reason = (F.when(F.col("error").isNotNull(), F.col("error"))
                   .when(~body.contains(self.lang.topic), F.lit("off_topic"))
                   .when(F.char_length(body) >= self.lang.max_body_length, F.lit("too_long")))
-        extraction = ex.where(reason.isNotNull()).select(F.col("url").alias("item"), reason.alias("reason"))
+        stage = F.when(F.col("error").isNotNull(), "extraction").otherwise("topic")
+        extraction = ex.where(reason.isNotNull()).select(stage.alias("stage"), F.col("url").alias("item"), reason.alias("reason"))
         return redirect.unionByName(unsupported).unionByName(not_fetched).unionByName(extraction).distinct()
 
 
-def with_new_ids(batch: DataFrame, id_base: DataFrame, key: str = "url",
-                 partitions: int | None = None) -> DataFrame:
+def with_new_ids(batch: DataFrame, id_base: DataFrame) -> DataFrame:
     """Give batch rows ids above every stored id.
 
-    ``id_base`` is a one-row frame holding the first free id.  After a hash
-    repartition and sort on ``key`` the row order inside each partition is fixed, so
-    ``monotonically_increasing_id`` gives the same distinct ids on any recomputation.
+    ``id_base`` is a one-row frame holding the first free id.  The ids are distinct but
+    follow the partitions, so store the result before reading it twice.
     """
-    n = partitions or int(batch.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    parts = batch.repartition(n, key)
-    return (parts.sortWithinPartitions(key)
-            .crossJoin(F.broadcast(id_base))
+    return (batch.crossJoin(F.broadcast(id_base))
             .withColumn("id", F.col("base") + F.monotonically_increasing_id())
             .drop("base"))
 

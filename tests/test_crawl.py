@@ -102,3 +102,16 @@ def test_capture_outcomes_skip_redirect_hops(spark):
                             ("https://news.portal.example/a", 200, None, None, None)])
     got = sorted((r.outcome, r.captures) for r in CR.capture_outcomes_by_day(http).collect())
     assert got == [("banned", 1), ("ok", 1)]
+
+
+def test_text_after_the_feed_root_spoils_the_document(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from pagemill.operators import crawl
+    from pagemill.sources.tables import Tables
+    feeds = Tables(spark, sf001).feed_captures
+    whole = crawl.search_feed_items(feeds).count()
+    followed = lambda tail: crawl.search_feed_items(feeds.withColumn("xml", F.concat("xml", F.lit(tail)))).count()
+    assert whole > 0
+    assert followed(" made-up text") == 0
+    assert followed("\n<!-- made up --> ") == whole

@@ -147,3 +147,9 @@ def test_ingest_keeps_topic_and_rejects_the_rest(spark):
     rej = {r.item: r.reason for r in ing.rejections().collect()}
     assert rej == {"https://news.portal.example/off": "off_topic",
                    "https://elsewhere.example/x": "unsupported_site", "L4": "not_captured"}
+
+
+def test_a_comment_is_a_child_node_without_text():
+    from pagemill.functions.html import Document
+    title = Document('<div id="title_1"><!-- made up for the test --></div>').id("title_1")
+    assert title.children and title.text() == ""

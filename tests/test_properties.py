@@ -15,6 +15,9 @@ from pagemill.functions import text as TX
 ALPHABET = st.sampled_from(list("ab .?!\n\r@x.com[]()【】▶☞가나다1_"))
 TEXTS = st.lists(st.text(alphabet=ALPHABET, max_size=40), min_size=1, max_size=25)
 
+# The scrub rules as plain patterns.
+PLAIN_EMAIL_PATTERNS = (r"(\w+\.)*\w+@(\w+\.)+[A-Za-z]+\S", r"(\w+\.)*\w+@", r"@(\w+\.)+[A-Za-z]+\S")
+
 
 def java_split(s):
     """Java's String.split: no match gives the whole string, else trailing empties go."""
@@ -27,7 +30,7 @@ def java_split(s):
 
 
 def py_scrub(s):
-    for p in TX.EMAIL_PATTERNS:
+    for p in PLAIN_EMAIL_PATTERNS:
         s = re.sub(p, "", s, flags=re.ASCII)
     for p in TX.BRACKET_PATTERNS + TX.TAIL_PATTERNS:
         s = re.sub(p.replace(".", "[^\\n\\r\\x85\\u2028\\u2029]"), "", s)

@@ -34,3 +34,11 @@ def test_agreement_counts_multiset_overlap(spark):
     r = tagging_agreement(own, ref).first()
     assert (r.analyser_tokens, r.own_tokens, r.agreeing) == (3, 2, 1)
     assert abs(r.agreement - 1 / 3) < 1e-12
+
+
+def test_longest_particle_is_split_off_whatever_its_length(spark):
+    pages = spark.createDataFrame([(1, "체육관으로부터")], "id long, body string")
+    lexicon = spark.createDataFrame([("으로부터", "으로부터", "Josa"), ("로부터", "로부터", "Josa")],
+                                    "surface string, stem string, pos string")
+    tokens = token_tagging(pages, lexicon).first().tokens
+    assert [(t.text, t.pos) for t in tokens] == [("체육관", "Noun"), ("으로부터", "Josa")]

@@ -80,3 +80,33 @@ def test_routing(spark):
                                 ("https://other.example/",)], "v string")
     got = [r[0] for r in df.select(TX.route_kind(F.col("v"), "news.portal.example", "blog.portal.example")).collect()]
     assert got == ["news", "blog", "news", "unsupported"]
+
+
+def test_email_scrub_equals_the_plain_patterns_on_random_text(spark):
+    """Random strings made up from the characters that matter to the rules."""
+    import random
+    import re
+
+    from pagemill.functions.text import email_scrub
+    plain = (r"(\w+\.)*\w+@(\w+\.)+[A-Za-z]+\S", r"(\w+\.)*\w+@", r"@(\w+\.)+[A-Za-z]+\S")
+    rng = random.Random(5)
+    texts = ["".join(rng.choice("ab1_..@@ 가!") for _ in range(rng.randint(0, 24))) for _ in range(6000)]
+    got = spark.createDataFrame([(t,) for t in texts], "t string").select(email_scrub(F.col("t"))).collect()
+    for text, (scrubbed,) in zip(texts, got):
+        want = text
+        for pattern in plain:
+            want = re.sub(pattern, "", want, flags=re.ASCII)
+        assert scrubbed == want, text
+
+
+def test_email_scrub_survives_long_runs(spark):
+    """Made-up bodies that are one long run of words and dots."""
+    import time
+
+    from pagemill.functions.text import email_scrub
+    texts = ["a." * 25000, "a" * 50000, "a." * 25000 + "@", "@" + "a." * 25000, "x@" + "1." * 2000]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    start = time.time()
+    got = [r[0] for r in df.select(email_scrub(F.col("t"))).collect()]
+    assert time.time() - start < 20
+    assert got[:3] == ["a." * 25000, "a" * 50000, "a." * 25000 + "@"]
