@@ -128,12 +128,13 @@ def write_token_blocks(docs: DataFrame, path: str, tokenizer_file: str, end_id:
 def read_token_blocks(spark: SparkSession, path: str) -> DataFrame:
     """The stored documents with ``start``: the number of ids of all documents before each.
 
-    That takes one sum for each file, found from the counts alone."""
+    That takes one sum for each file, found from the counts alone and small enough to send
+    to every task, so the blocks themselves stay where they are."""
     rows = spark.read.parquet(path)
     before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
     ahead = rows.groupBy("file").agg(F.sum("n_tokens").alias("sum")).select(
         "file", F.coalesce(F.sum("sum").over(before), F.lit(0)).alias("ahead"))
-    return rows.join(ahead, "file").withColumn("start", F.col("ahead") + F.col("start_in_file")).drop("ahead", "file", "start_in_file")
+    return rows.join(F.broadcast(ahead), "file").withColumn("start", F.col("ahead") + F.col("start_in_file")).drop("ahead", "file", "start_in_file")
 
 
 def digests(stored: DataFrame) -> DataFrame:

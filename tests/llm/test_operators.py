@@ -88,12 +88,16 @@ def test_packing_keeps_every_token_and_wastes_little(docs, tokenizer):
     assert packing.pack_texts(docs.limit(0), tokenizer).count() == 0
 
 
-def test_sum_of_squares_comes_close_to_the_least_number():
+def test_sum_of_squares_needs_hardly_more_than_best_fit():
     sizes = np.random.default_rng(4).integers(1, 1024, 3000)
     where, _ = packing.place(sizes, 1024)
-    # Two pieces of over half a sequence never share one.
-    least = max(-(-sizes.sum() // 1024), (sizes > 512).sum())
-    assert len(set(where)) <= 1.01 * least
+    gaps = []
+    for size in sorted(sizes.tolist(), reverse=True):
+        best = min((g for g in gaps if g >= size), default=None)
+        if best is not None:
+            gaps.remove(best)
+        gaps.append((best or 1024) - size)
+    assert len(set(where)) <= 1.005 * len(gaps)
 
 
 def test_simhash_groups_equal_brute_force(spark, docs):
