@@ -105,7 +105,7 @@ def train(labelled: DataFrame, most_texts: int = 2000, most_grams: int = 400_000
     known = labelled.where("lang is not null")
     by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id", F.lit(5)), "doc_id")
     ids = known.select("doc_id", "lang").withColumn("_n", F.row_number().over(by_hash)).where(F.col("_n") <= most_texts)
-    sample = known.join(ids.select("doc_id", "lang").distinct(), ["doc_id", "lang"], "left_semi")
+    sample = known.join(F.broadcast(ids.select("doc_id", "lang").distinct()), ["doc_id", "lang"], "left_semi")
     by_count = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
     rows = (gram_counts(sample).withColumn("_n", F.row_number().over(by_count))
             .where(F.col("_n") <= most_grams).drop("_n").toPandas())
