@@ -97,15 +97,16 @@ def gram_counts(labelled: DataFrame) -> DataFrame:
 def train(labelled: DataFrame, most_texts: int = 2000, most_grams: int = 400_000) -> LanguageModel:
     """Learn from ``labelled`` (``doc_id``, ``text``, ``lang``).
 
-    Up to ``most_texts`` texts of each language are read whole, chosen by a hash of their
-    id, and the ``most_grams`` most frequent sequences of four symbols of each language
+    Up to ``most_texts`` texts of each language are read whole: ids are dealt by a hash into
+    as many buckets and one of each bucket is taken, which needs no ranking of a whole
+    language.  The ``most_grams`` most frequent sequences of four symbols of each language
     reach the driver.  The contexts kept are the ``MOST_CONTEXTS`` most frequent.
     """
     share_package(labelled.sparkSession)
     known = labelled.where("lang is not null")
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id", F.lit(5)), "doc_id")
-    ids = known.select("doc_id", "lang").withColumn("_n", F.row_number().over(by_hash)).where(F.col("_n") <= most_texts)
-    sample = known.join(F.broadcast(ids.select("doc_id", "lang").distinct()), ["doc_id", "lang"], "left_semi")
+    bucket = F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(most_texts)).alias("bucket")
+    ids = known.groupBy("lang", bucket).agg(F.min("doc_id").alias("doc_id")).select("doc_id", "lang")
+    sample = known.join(F.broadcast(ids), ["doc_id", "lang"], "left_semi")
     by_count = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
     rows = (gram_counts(sample).withColumn("_n", F.row_number().over(by_count))
             .where(F.col("_n") <= most_grams).drop("_n").toPandas())
