@@ -15,12 +15,18 @@ from pyspark.sql import functions as F
 from pagemill.llm.running import running_totals
 
 WORD = r"[^\x20\x09-\x0D]+"
+WORD_AND_GAP = r"[^\x20\x09-\x0D]++[\x20\x09-\x0D]*+"
+WHITE_SPACE = " \t\n\x0b\x0c\r"
 BLOCK_ROWS = 20_000
 
 
 def word_count(text: Column) -> Column:
-    """Runs without ASCII white space in the whole text; null: 0."""
-    return F.coalesce(F.regexp_count(text.cast("string"), F.lit(WORD)), F.lit(0)).cast("long")
+    """Runs without ASCII white space in the whole text; null: 0.
+
+    Every word becomes one character and those are counted: ``regexp_count`` would hold
+    all words of a text in an array."""
+    trimmed = F.btrim(text.cast("string"), F.lit(WHITE_SPACE))
+    return F.coalesce(F.length(F.regexp_replace(trimmed, WORD_AND_GAP, "x")), F.lit(0)).cast("long")
 
 
 def letter_share(text: Column) -> Column:

@@ -141,6 +141,12 @@ def test_quality_measures_and_hosts(spark, docs):
     assert quality.measured(docs).count() == docs.count() and quality.measured(docs.limit(0)).count() == 0
 
 
+def test_word_count_of_odd_texts(spark):
+    texts = [*ODD_TEXTS, "\x0ba\x0c b\r", "\xa0", "\x1c a", "a\n"]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select("text", mixing.word_count(F.col("text")).alias("n")).collect()
+    assert all(r.n == len((r.text or "").encode().split()) for r in rows)
+
+
 def test_mix_meets_targets(spark, docs):
     sizes = docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"), mixing.letter_share(F.col("text")).alias("quality"))
     plan = mixing.plan_mix(sizes)
