@@ -48,7 +48,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Repeat and draw documents so that sources meet their target weights."""
     text = F.col("text")
     sizes = materialize(docs.select("doc_id", "source", mixing.word_count(text).alias("size"), mixing.letter_share(text).alias("quality")))
-    taken = mixing.with_copies(docs, mixing.plan_mix(sizes), mixing.letter_share(text), text.rlike(mixing.WORD), "_copies")
+    taken = mixing.with_copies(docs, materialize(mixing.plan_mix(sizes)), mixing.letter_share(text), text.rlike(mixing.WORD), "_copies")
     copies = F.explode(F.sequence(F.lit(1), F.col("_copies")))
     return taken.where("_copies > 0").select(*docs.columns, copies.alias("_copy")).drop("_copy")
 

@@ -93,7 +93,7 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     text = F.col("text")
     rows = materialize(read(spark, root, "documents").select(
         F.col("doc_id").cast("long").alias("doc_id"), "source", mixing.word_count(text).alias("size"), mixing.letter_share(text).alias("quality")))
-    plan = mixing.plan_mix(rows)
+    plan = materialize(mixing.plan_mix(rows))
     taken = mixing.with_copies(rows, plan, F.col("quality"), F.col("size") > 0)
     sources = plan.select(F.struct("source", "source_size", "target").alias("_source"))
     return (taken.join(sources, F.col("source").eqNullSafe(F.col("_source.source")))
