@@ -16,15 +16,17 @@ from pagemill.operators import corpus as CP
 from pagemill.operators import crawl as CR
 from pagemill.operators import embeddings as EM
 from pagemill.operators import extract as EX
+from pagemill.operators import search as SE
 from pagemill.operators import sketches as SK
 from pagemill.operators import terms as TM
 from pagemill.operators import weights as WT
 from pagemill.operators.weights import next_id
 from pagemill.plans import ingest as IN
+from pagemill.plans import upkeep as UP
 from pagemill.plans.term_index import TermTable, corpus_weights
 from pagemill.profiles import KOREAN, PORTAL
 from pagemill.schemas import PAGE
-from pagemill.sources.snapshots import AppendTable
+from pagemill.sources.snapshots import AppendTable, SnapshotTable
 from pagemill.sources.tables import Tables
 from pagemill.sources.workspace import materialize, new_run_folder
 
@@ -309,6 +311,26 @@ def crawl_yield_by_keyword(spark: SparkSession, root: str) -> DataFrame:
     return IN.crawl_yield_by_keyword(plan, ingest, stored)
 
 
+def extraction_failures(spark: SparkSession, root: str) -> DataFrame:
+    """Captured pages whose extraction failed, with the reason, to notice changed layouts."""
+    extracted = EX.extracted_pages(_news_parsed(spark, root), _blog_resolved(spark, root), PORTAL)
+    return UP.extraction_failures(extracted, Tables(spark, root).http_captures)
+
+
+def ingest_backlog_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Candidates that still wait for a page or frame capture, per day of their first sighting."""
+    t = Tables(spark, root)
+    return UP.ingest_backlog_by_day(t.feed_captures, t.http_captures, _ingest(spark, root).dedup(), _blog_resolved(spark, root))
+
+
+def page_table_repair(spark: SparkSession, root: str) -> DataFrame:
+    """The page table under today's ingest rules, written as a new snapshot: one row per URL,
+    news bodies scrubbed, unknown dates filled in where a source knows them."""
+    repaired = UP.page_table_repair(Tables(spark, root).corpus_pages, _ingest(spark, root).resolved(), blog_date_extract(spark, root))
+    table = SnapshotTable(spark, new_run_folder(spark, "page_table_repair"), PAGE)
+    return table.read(table.commit(repaired))
+
+
 # ------------------------------------------------------------------ corpus reports
 
 
@@ -345,7 +367,6 @@ def duplicate_page_urls(spark: SparkSession, root: str) -> DataFrame:
 
 def page_table_dedup(spark: SparkSession, root: str) -> DataFrame:
     """The page table with one row per URL (smallest id), written as a new snapshot."""
-    from pagemill.sources.snapshots import SnapshotTable
     table = SnapshotTable(spark, new_run_folder(spark, "page_table_dedup"), PAGE)
     version = table.commit(CP.page_table_dedup(Tables(spark, root).corpus_pages))
     return table.read(version)
@@ -378,6 +399,17 @@ def approx_top_terms(spark: SparkSession, root: str) -> DataFrame:
     return SK.top_terms(WT.term_counts(_latest(spark, root), KOREAN), 100)
 
 
+def page_search(spark: SparkSession, root: str) -> DataFrame:
+    """The ten stored pages that weigh most for the words of each search phrase."""
+    t = Tables(spark, root)
+    return SE.page_search(CR.keyword_dedup(t.search_keywords).select("keyword"), t.docword_store, t.corpus_pages)
+
+
+def term_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
+    """Terms that share sentences, and how much more often than by chance."""
+    return SE.term_cooccurrence(sentence_term_arrays(spark, root))
+
+
 # ------------------------------------------------------------------ term table
 
 def term_table_upsert(spark: SparkSession, root: str) -> DataFrame:
@@ -435,6 +467,14 @@ def embedding_model_store(spark: SparkSession, root: str) -> DataFrame:
     return embedding_training(spark, root)
 
 
+def embedding_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The ten nearest terms by cosine for each term of a freshly trained model."""
+    vocabulary = training_vocabulary(spark, root)
+    if vocabulary.isEmpty():
+        return EM.embedding_neighbours(spark.createDataFrame([], "word string, vector array<double>"))
+    return EM.embedding_neighbours(word2vec_train(spark, root))
+
+
 def token_tagging(spark: SparkSession, root: str) -> DataFrame:
     """Raw page text tokenised and tagged with the lexicon."""
     from pagemill.operators.tagging import token_tagging as tag

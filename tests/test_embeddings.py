@@ -80,3 +80,13 @@ def test_end_to_end_vocabulary_and_vectors(spark, sf001):
     vocab = {r.word for r in jobs.training_vocabulary(spark, sf001).collect()}
     assert vectors.keys() == vocab and vocab
     assert all(len(v) == 200 and all(math.isfinite(x) for x in v) for v in vectors.values())
+
+
+def test_neighbours_by_cosine(spark):
+    """Made-up vectors: two point the same way, one is zero, one is opposite."""
+    rows = [("b", [1.0, 0.0]), ("a", [2.0, 0.0]), ("c", [0.0, 0.0]), ("d", [-1.0, 0.0]), ("", [1.0, 1.0])]
+    got = EM.embedding_neighbours(spark.createDataFrame(rows, "word string, vector array<double>"), 3).collect()
+    near = {w: [(r.neighbour, round(r.cosine, 6)) for r in sorted(got, key=lambda r: r.rank) if r.word == w] for w, _ in rows}
+    assert near["b"] == [("a", 1.0), ("", 0.707107), ("c", 0.0)]
+    assert near["c"] == [("", 0.0), ("a", 0.0), ("b", 0.0)]
+    assert EM.embedding_neighbours(spark.createDataFrame(rows[:0], "word string, vector array<double>")).count() == 0
