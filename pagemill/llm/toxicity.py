@@ -156,16 +156,28 @@ def word_table(sample: DataFrame) -> DataFrame:
             .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")))
 
 
+def evidence(share: float) -> Column:
+    """How surely a word of the word table leans towards toxic texts: if toxic texts, which
+    are ``share`` of all, held it no more often than others, a count like its own or a
+    higher one would have a probability of at most exp(-evidence) (Chernoff's bound for
+    the binomial tail).  Zero for words that don't lean that way."""
+    toxic, clean = F.col("toxic"), F.col("clean")
+    part = lambda count, rate: F.when(count > 0, count * F.log(count / ((toxic + clean) * rate))).otherwise(0.0)
+    return F.when(toxic > (toxic + clean) * share, part(toxic, share) + part(clean, 1 - share)).otherwise(0.0)
+
+
 def train(docs: DataFrame, labels: DataFrame, most_texts: int = 4000, most_words: int = 6000,
-          rounds: int = 3) -> ToxicityModel:
+          rounds: int = 3, least_ratio: float = 10.0) -> ToxicityModel:
     """Learn from ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``toxic`` 0 or 1;
     a document labelled both is toxic).
 
     Up to ``most_texts`` texts of either label, chosen by a hash of their id, are looked
     at, and up to ``most_words`` words of either kind train the machine; both bound what
-    reaches the driver.  A word counts as insulting if it stands in toxic texts only and
-    in more of them than chance explains.  Without any such word the model gives every
-    text the share of toxic texts as its probability.
+    reaches the driver.  A word counts as insulting if toxic texts hold it at least
+    ``least_ratio`` times as often as clean ones and more often than chance explains, so a
+    few clean texts that quote it or are labelled wrongly don't hide it.  Words of that
+    ratio that are too rare to tell are taught neither way.  Without any insulting word the
+    model gives every text the share of toxic texts as its probability.
     """
     share_package(docs.sparkSession)
     order = F.xxhash64("doc_id", F.lit(7))
@@ -177,10 +189,11 @@ def train(docs: DataFrame, labels: DataFrame, most_texts: int = 4000, most_words
     total = sample.agg(F.count("*").alias("n"), F.coalesce(F.sum("toxic"), F.lit(0)).alias("toxic")).first()
     share = (total.toxic + 1) / (total.n + 2)
     table = word_table(sample).persist()
-    least = np.log(max(2, table.where("toxic + clean >= 3").count())) / -np.log(share)
-    insults = table.where((F.col("clean") == 0) & (F.col("toxic") >= max(3.0, float(least)))
+    least = float(np.log(max(2, table.where("toxic + clean >= 3").count())))
+    leaning = F.col("toxic") * (1 - share) >= least_ratio * F.col("clean") * share
+    insults = table.where(leaning & (F.col("toxic") >= 3) & (evidence(share) >= least)
                           ).orderBy(F.desc("toxic"), "word").limit(most_words).collect()
-    plain = table.where("clean > 0")
+    plain = table.where(~leaning)
     common = plain.orderBy(F.desc("clean"), "word").limit(most_words // 3).collect()
     others = plain.orderBy(F.xxhash64("word"), "word").limit(most_words).collect()
     if not insults:

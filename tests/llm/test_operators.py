@@ -193,6 +193,18 @@ def test_toxicity_learns_words_and_their_variants(spark):
     assert 0 <= none.probabilities(none.worst_words(["blorgo"]))[0] <= 1
 
 
+def test_insults_survive_clean_texts_that_hold_them(spark):
+    """Made-up insults; two of the 400 clean texts hold both."""
+    rng = random.Random(11)
+    word = lambda: "".join(rng.choice(["ta", "re", "on", "shi", "lu", "em", "or"]) for _ in range(rng.randint(1, 4)))
+    rows = [(i, " ".join([word() for _ in range(30)] + [rng.choice(["blorgo", "fizzwit"])] * (i % 5 == 0)), int(i % 5 == 0)) for i in range(500)]
+    rows += [(i, " ".join([word() for _ in range(30)] + ["blorgo", "fizzwit"]), 0) for i in (500, 501)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, toxic long")
+    model = toxicity.train(frame.drop("toxic"), frame.select("doc_id", "toxic"))
+    scores = model.probabilities(model.worst_words(["you blorgo", "f.i.z.z.w.i.t", "tareon shilu"]))
+    assert (scores >= 0.5).tolist() == [True, True, False]
+
+
 def test_neighbours_have_high_recall(spark):
     rng = np.random.default_rng(10)
     points = rng.normal(size=(800, 16)).round(3)
