@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagemill.llm.workers import share_package
+from pagemill.sources.workspace import materialize
 
 SYMBOLS = b"#*$%&|<>"
 WINDOW = 5
@@ -66,23 +67,45 @@ def fails(n_words: Column, n_repeat_words: Column, least_words: int = 10, most_r
     return (n_words < least_words) | (100 * n_repeat_words > most_repeated * n_words)
 
 
+def fit_prior(hosts: DataFrame) -> tuple[float, float]:
+    """Mean and strength, in pseudo-texts, of the beta prior of the failure rates of
+    ``hosts`` (``host_texts``, ``host_failures``).
+
+    Both follow from the moments of the beta-binomial distribution (Kleinman, 1973): what
+    rates of so few texts differ by chance is taken off before the rest counts as a
+    difference between hosts.  Hosts weigh by their texts at first, and then by how much
+    their texts tell if those of one host are as alike as the first fit says.  The strength
+    is at least one and at most a million.
+    """
+    n, alike = F.col("host_texts"), 1.0
+    rate = F.col("host_failures") / n
+    mean = 0.0
+    for weight in (lambda: n.cast("double"), lambda: n / (1 + alike * (n - 1))):
+        w = weight()
+        sums = hosts.agg(*[F.coalesce(F.sum(c), F.lit(0.0)).alias(name) for name, c in {
+            "w": w, "ww": w * w, "wr": w * rate, "wrr": w * rate * rate, "chance": w / n, "chance_w": w * w / n}.items()]).first()
+        if not sums.w:
+            return 0.0, 1e6
+        mean = sums.wr / sums.w
+        spread, chance = sums.wrr - sums.w * mean ** 2, sums.chance - sums.chance_w / sums.w
+        room = sums.w - sums.ww / sums.w - chance
+        unit = mean * (1 - mean)
+        alike = min(max((spread / unit - chance) / room, 0.0), 1.0) if unit > 0 and room > 1e-9 * sums.w else 0.0
+    return mean, min(max(1 / alike - 1, 1.0), 1e6) if alike else 1e6
+
+
 def host_verdicts(texts: DataFrame, host: str, failed: str, worst_rate: float = 0.5) -> DataFrame:
     """(``host``, ``host_texts``, ``host_failures``, ``host_rate``, ``host_kept``) for each
     host; rows without a host count as one host.
 
-    The prior's mean is the mean failure rate of the hosts and its strength follows from
-    how much they differ (method of moments, at least one pseudo-text in all, at most a
-    million).  ``host_rate`` is the mean of a host's posterior; a host is kept up to
-    ``worst_rate``.
+    ``host_rate`` is the mean of a host's posterior under the prior of :func:`fit_prior`; a
+    host is kept up to ``worst_rate``.
     """
-    hosts = texts.groupBy(F.col(host).alias("host")).agg(
-        F.count("*").alias("host_texts"), F.sum(F.col(failed).cast("long")).alias("host_failures"))
-    rate = F.col("host_failures") / F.col("host_texts")
-    spread = hosts.agg(F.avg(rate).alias("mean"), F.coalesce(F.var_samp(rate), F.lit(0.0)).alias("variance"))
-    strength = F.when(F.col("variance") > 0, F.col("mean") * (1 - F.col("mean")) / F.col("variance") - 1).otherwise(1e6)
-    prior = spread.select("mean", F.least(F.greatest(strength, F.lit(1.0)), F.lit(1e6)).alias("strength"))
-    posterior = (F.col("host_failures") + F.col("mean") * F.col("strength")) / (F.col("host_texts") + F.col("strength"))
-    return (hosts.crossJoin(F.broadcast(prior)).withColumn("host_rate", posterior)
+    hosts = materialize(texts.groupBy(F.col(host).alias("host")).agg(
+        F.count("*").alias("host_texts"), F.sum(F.col(failed).cast("long")).alias("host_failures")))
+    mean, strength = fit_prior(hosts)
+    posterior = (F.col("host_failures") + mean * strength) / (F.col("host_texts") + strength)
+    return (hosts.withColumn("host_rate", posterior)
             .select("host", "host_texts", "host_failures", "host_rate", (F.col("host_rate") <= worst_rate).alias("host_kept")))
 
 

@@ -141,6 +141,16 @@ def test_quality_measures_and_hosts(spark, docs):
     assert quality.measured(docs).count() == docs.count() and quality.measured(docs.limit(0)).count() == 0
 
 
+def test_chance_alone_rejects_no_small_host(spark):
+    """Hosts of one to three texts, of which 9 % fail wherever they stand."""
+    rng = random.Random(12)
+    rows = [(str(h), rng.random() < 0.09) for h in range(2000) for _ in range(1 + h % 3)] + [("two of three", f) for f in (True, True, False)]
+    frame = spark.createDataFrame(rows, "host string, failed boolean")
+    got = {r.host: r for r in quality.host_verdicts(frame, "host", "failed").collect()}
+    assert got["two of three"].host_kept and got["two of three"].host_rate < 0.3
+    assert quality.host_verdicts(frame.limit(0), "host", "failed").count() == 0
+
+
 def test_word_count_of_odd_texts(spark):
     texts = [*ODD_TEXTS, "\x0ba\x0c b\r", "\xa0", "\x1c a", "a\n"]
     rows = spark.createDataFrame([(t,) for t in texts], "text string").select("text", mixing.word_count(F.col("text")).alias("n")).collect()
