@@ -252,3 +252,34 @@ def test_licences_are_found_and_inherited(spark):
     got = {r.path: (r.licence, r.licence_path) for r in licenses.scan_licences(spark.createDataFrame(rows, "path string, text string")).collect()}
     assert got == {"a/LICENSE": ("MIT", "a/LICENSE"), "a/b/c.txt": ("GPL-3.0", "a/b/COPYING"), "a/d.txt": ("CC-BY-NC-4.0", "a/d.txt"),
                    "e/f.txt": (None, None), "a/b/COPYING": ("GPL-3.0", "a/b/COPYING"), "g.txt": (None, None), None: (None, None)}
+
+
+def test_headers_and_licence_files_are_named(spark):
+    """Standard wordings as files hold them: in comments, wrapped, in full or on one line."""
+    texts = dict(licenses.TEXTS)
+    header = """/*
+ * Copyright (C) 2020 A. Writer
+ *
+ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU {}General Public License as published by
+ * the Free Software Foundation, either version {} of the License, or
+ * (at your option) any later version.
+ */
+int main() { return 0; }"""
+    grant = texts["MIT"][texts["MIT"].index("Permission"):].split("\n\n")[0].replace("\n", " ")
+    files = {
+        "gpl.c": ("GPL-3.0", header.replace("{}", "", 1).replace("{}", "3", 1)),
+        "lgpl.c": ("LGPL-2.1", header.replace("{}", "Lesser ", 1).replace("{}", "2.1", 1)),
+        "agpl.c": ("AGPL-3.0", header.replace("{}", "Affero ", 1).replace("{}", "3", 1)),
+        "bsd.py": ("BSD-2-Clause", "".join(f"# {line}\n" for line in texts["BSD-2-Clause"].splitlines()) + "import os\nprint(os.name)\n"),
+        "grant.txt": ("MIT", grant),
+        "inside.md": ("MIT", "A small tool that sorts many photos by the day. Released under the MIT License. Send us a letter if you like it."),
+        "tag.rs": ("MIT OR Apache-2.0", "// SPDX-License-Identifier: MIT OR Apache-2.0\nfn main() {}"),
+        "tag.h": ("GPL-2.0", "/* SPDX-License-Identifier: GPL-2.0-only */"),
+        "gpl/LICENSE": ("GPL-3.0", texts["GPL-3.0"][:1500]), "gpl/a/b.c": ("GPL-3.0", "int x;"),
+        "apache/LICENSE": ("Apache-2.0", texts["Apache-2.0"][:1500]),
+        **{f"{name}/COPYING": (name, "Copyright 2021 A. Writer\n\n" + text) for name, text in texts.items()},
+    }
+    rows = [(path, text) for path, (_, text) in files.items()]
+    got = {r.path: r.licence for r in licenses.scan_licences(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert got == {path: licence for path, (licence, _) in files.items()}
