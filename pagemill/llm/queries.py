@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagemill.llm import chat, language, mixing, nearest, packing, quality, simhash, token_blocks, toxicity
+from pagemill.llm import chat, filter_audit, language, mixing, nearest, negatives, packing, quality, sentence_pieces, simhash, token_blocks, toxicity
 from pagemill.llm.workers import share_package
 from pagemill.sources.tables import table_path
 from pagemill.sources.workspace import materialize, new_run_folder
@@ -98,3 +98,29 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     sources = plan.select(F.struct("source", "source_size", "target").alias("_source"))
     return (taken.join(sources, F.col("source").eqNullSafe(F.col("_source.source")))
             .select("doc_id", "size", "_source.source_size", "_source.target", (F.col("copies") * F.col("size")).alias("taken"), "source"))
+
+
+def hard_negatives(spark: SparkSession, root: str) -> DataFrame:
+    """For every hundredth embedding its nearest of the same label and, for each of them,
+    somewhat less near ones of other labels.  Every seventh label is shifted by one, so that
+    near vectors of different labels occur."""
+    finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))
+    x = F.col("embedding").cast("array<double>")
+    shifted = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = read(spark, root, "embeddings").where(F.forall(x, finite)).select(
+        "vec_id", shifted.alias("label"), F.transform(x, lambda c: F.floor(c * 256)).alias("v"))
+    return negatives.hard_negatives(rows, lambda vec_id: vec_id % 100 == 0)
+
+
+def piece_encodings(spark: SparkSession, root: str) -> DataFrame:
+    """All documents as SentencePiece ids and back: checksums of the ids and of their text."""
+    model = tokenizer_file("piece_bpe_32k.model")
+    decoded = sentence_pieces.decode_pieces(sentence_pieces.encode_pieces(read(spark, root, "documents"), model), model)
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                          F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What five text filters remove in each language, for every order of them."""
+    return filter_audit.audit_filters(read(spark, root, "documents"), read(spark, root, "labels"), F.col("lang"))
