@@ -60,7 +60,8 @@ NOTICES = [
 SPEAKS_OF_LICENCES = r"(?i)licen[cs]e|copyright|permission|redistribution|spdx"
 # Each of TEXTS holds one of these.
 MAY_BE_A_TEXT = r"(?i)warrant|lesser general public license"
-SPDX_TAG = r"(?i)spdx-license-identifier:[ \t]*\(?([a-z0-9][a-z0-9.+\-]*(?:[ \t]+(?:and|or|with)[ \t]+\(?[a-z0-9][a-z0-9.+\-]*\)?)*)"
+# The repeat is possessive, so that a tag of any length is read without recursion.
+SPDX_TAG = r"(?i)spdx-license-identifier:[ \t]*\(?([a-z0-9][a-z0-9.+\-]*+(?:[ \t]++(?:and|or|with)[ \t]++\(?[a-z0-9][a-z0-9.+\-]*+\)?)*+)"
 COMMENT_MARK = r"(?:/\*+!?|\*+|//+!?|#+|;+|--+|%+|<!--)"
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|notice|unlicense)([.\-].*)?$"
 
@@ -120,7 +121,8 @@ def scan_licences(files: DataFrame, notices: list[tuple[str, str]] = NOTICES, le
     file of the nearest directory above, or null with a null ``licence`` if there is none.
     An SPDX tag counts before a licence's text and that before a sentence, which may stand in
     several licences; of several statements of one kind the closest counts.  Null and empty
-    texts state nothing; a row without a path inherits nothing.  Whole texts are read.
+    texts state nothing.  A row without a path inherits nothing but keeps the licence that it
+    states; rows that share a path are read each on its own.  Whole texts are read.
     """
     spark: SparkSession = files.sparkSession
     known = [(False, *n) for n in notices] + [(True, *t) for t in texts]
@@ -129,24 +131,25 @@ def scan_licences(files: DataFrame, notices: list[tuple[str, str]] = NOTICES, le
     is_licence_file = F.coalesce(F.regexp_extract(path, r"[^/]*$", 0).rlike(LICENCE_FILE), F.lit(False))
     speaks = text.rlike(SPEAKS_OF_LICENCES)
     tag = F.regexp_replace(F.regexp_extract(text, SPDX_TAG, 1), r"(?i)(GPL-[0-9.]+|GFDL-[0-9.]+)(?:-only|-or-later|\+)", "$1")
-    rows = materialize(files.select(path.alias("path"), F.when(speaks & (tag != ""), tag).alias("tag"),
+    rows = materialize(files.select(F.monotonically_increasing_id().alias("row"), path.alias("path"), F.when(speaks & (tag != ""), tag).alias("tag"),
                                     F.when(speaks, passages(text, is_licence_file)).alias("parts")))
-    stated = rows.select("path", F.explode("parts").alias("p")).select("path", F.md5("p.line").alias("part"), "p.whole", "p.line")
+    stated = rows.select("row", F.explode("parts").alias("p")).select("row", F.md5("p.line").alias("part"), "p.whole", "p.line")
     matched = match_passages(stated.select("part", "whole", "line").distinct(), known, least)
-    tagged = rows.where("tag is not null").select("path", F.lit(0).alias("rank"), F.lit(1.0).alias("similarity"), F.col("tag").alias("licence"))
-    own = stated.select("path", "part", "whole").join(matched, ["part", "whole"]).select(
-        "path", F.when(F.col("whole"), 1).otherwise(2).alias("rank"), "similarity", "licence").unionByName(tagged)
-    own = own.groupBy("path").agg(F.min(F.struct("rank", (-F.col("similarity")).alias("s"), "licence")).alias("own"))
-    own = own.select("path", F.col("own.licence").alias("own"), (-F.col("own.s")).alias("own_similarity"))
+    tagged = rows.where("tag is not null").select("row", F.lit(0).alias("rank"), F.lit(1.0).alias("similarity"), F.col("tag").alias("licence"))
+    own = stated.select("row", "part", "whole").join(matched, ["part", "whole"]).select(
+        "row", F.when(F.col("whole"), 1).otherwise(2).alias("rank"), "similarity", "licence").unionByName(tagged)
+    own = own.groupBy("row").agg(F.min(F.struct("rank", (-F.col("similarity")).alias("s"), "licence")).alias("own"))
+    own = own.select("row", F.col("own.licence").alias("own"), (-F.col("own.s")).alias("own_similarity"))
     folder = F.regexp_replace("path", r"/?[^/]*$", "")
-    named = own.where(F.regexp_extract("path", r"[^/]*$", 0).rlike(LICENCE_FILE))
-    rules = named.groupBy(folder.alias("above")).agg(F.min(F.struct("path", "own", "own_similarity")).alias("rule"))
+    judged = materialize(rows.select("row", "path", folder.alias("folder")).join(own, "row", "left"))
+    named = judged.where(F.regexp_extract("path", r"[^/]*$", 0).rlike(LICENCE_FILE) & F.col("own").isNotNull())
+    rules = named.groupBy(F.col("folder").alias("above")).agg(F.min(F.struct("path", "own", "own_similarity")).alias("rule"))
     parts = F.split("folder", "/")
     above = F.transform(F.sequence(F.lit(0), F.size(parts)), lambda n: F.array_join(F.slice(parts, 1, n), "/"))
-    folders = rows.where("path is not null").select(folder.alias("folder")).distinct()
+    folders = judged.where("path is not null").select("folder").distinct()
     nearest = (folders.select("folder", F.explode(F.array_distinct(above)).alias("above")).join(rules, "above")
                .groupBy("folder").agg(F.max_by("rule", F.length("above")).alias("rule")))
-    return (rows.select("path", folder.alias("folder")).join(own, "path", "left").join(nearest, "folder", "left")
+    return (judged.join(nearest, "folder", "left")
             .select("path", F.coalesce("own", "rule.own").alias("licence"),
                     F.coalesce("own_similarity", "rule.own_similarity").alias("similarity"),
                     F.when(F.col("own").isNotNull(), F.col("path")).otherwise(F.col("rule.path")).alias("licence_path")))
