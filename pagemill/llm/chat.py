@@ -60,9 +60,11 @@ def longest_conversations(turns: DataFrame) -> DataFrame:
 def render(turns: DataFrame) -> DataFrame:
     """(``conv_id``, ``part``, ``turns``, ``text``): each conversation as one text with marks
     around every turn.  Conversations of over 1,000 turns have more parts, to be read in
-    order.  A mark that stands in a turn's own text is broken up with a space."""
-    said = F.regexp_replace("text", r"<\|(?=im_(start|end)\|>)", "< |")
-    line = F.concat(F.lit(OPEN), F.col("role"), F.lit("\n"), said, F.lit(CLOSE + "\n"))
+    order.  A mark that stands in a turn's own role or text is broken up with a space, and a
+    role is one line."""
+    said = lambda column: F.regexp_replace(column, r"<\|(?=im_(start|end)\|>)", "< |")
+    role = F.regexp_replace(said("role"), r"[\r\n]+", " ")
+    line = F.concat(F.lit(OPEN), role, F.lit("\n"), said("text"), F.lit(CLOSE + "\n"))
     lines = turns.select("conv_id", F.floor(F.col("place") / TURNS_A_BLOCK).alias("part"), F.struct("place", line.alias("line")).alias("turn"))
     return lines.groupBy("conv_id", "part").agg(F.count("*").alias("turns"), F.array_sort(F.collect_list("turn")).alias("all")).select(
         "conv_id", "part", "turns", F.array_join(F.transform("all", lambda t: t["line"]), "").alias("text"))
