@@ -14,8 +14,11 @@ remembers those that it has met.
 from __future__ import annotations
 
 import functools
+import gc
 import re
-from collections.abc import Callable, Iterator
+import string
+from collections.abc import Iterator
+from itertools import repeat
 
 import ahocorasick
 import numpy as np
@@ -29,7 +32,6 @@ from pagemill.llm.workers import share_package, text_runs
 
 SPACE = "▁"  # stands for a space in the pieces of a model
 KNOWN = 500_000
-LONGEST_WORD = 48
 
 
 class Merges:
@@ -38,6 +40,8 @@ class Merges:
     def __init__(self, scores: dict[str, float]):
         self.scores = scores
 
+        self.remembered_steps = functools.cache(self.steps)
+
     def steps(self, text: str) -> list[tuple[float, str, str]]:
         """The merges that make ``text``, best score first and of equal ones the leftmost:
         the score of each, and the first and last part of the text after it."""
@@ -52,114 +56,128 @@ class Merges:
         return done
 
 
-class Fits(dict):
-    """Whether two pieces stay whole when one follows the other, found on first use."""
-
-    def __init__(self, merges: Merges):
-        self.scores = merges.scores
-        self.steps = functools.cache(merges.steps)
+class Piece:
+    """A piece of the model and which pieces stay whole when it follows them."""
 
-    def __missing__(self, pair: tuple[str, str]) -> bool:
-        if len(self) > KNOWN:
-            self.clear()
-        self[pair] = self.stay_whole(*pair)
-        return self[pair]
+    def __init__(self, text: str, merges: Merges):
+        self.text, self.merges = text, merges
+        self.steps = merges.steps(text)
+        self.after: dict[str, bool] = {}
 
-    def stay_whole(self, left: str, right: str) -> bool:
+    def follows(self, before: str) -> bool:
         """Run the merges of both pieces side by side, until one across the border would
         come first or both are done."""
-        if not left:
-            return True
-        ahead, behind = iter(self.steps(left)), iter(self.steps(right))
-        end, start = left[-1], right[0]
-        none = -np.inf, "", ""
-        next_left, next_right = next(ahead, none), next(behind, none)
-        while True:
-            across = self.scores.get(end + start, -np.inf)
-            if across > next_left[0] and across >= next_right[0]:
+        scores, none = self.merges.scores, (-np.inf, "", "")
+        ahead, behind = iter(self.merges.remembered_steps(before)), iter(self.steps)
+        end, start = before[-1:], self.text[0]
+        next_before, next_own = next(ahead, none), next(behind, none)
+        while before:
+            across = scores.get(end + start, -np.inf)
+            if across > next_before[0] and across >= next_own[0]:
                 return False
-            if next_left is none and next_right is none:
-                return True
-            if next_left[0] >= next_right[0]:
-                end, next_left = next_left[2], next(ahead, none)
+            if next_before is next_own:
+                break
+            if next_before[0] >= next_own[0]:
+                end, next_before = next_before[2], next(ahead, none)
             else:
-                start, next_right = next_right[1], next(behind, none)
+                start, next_own = next_own[1], next(behind, none)
+        return True
 
 
 class PieceEncoder:
     """Encodes texts exactly as the sentencepiece library does with a BPE model, without
     begin and end ids; ids are given as little-endian 32-bit integers."""
 
-    def __init__(self, model_file: str):
-        self.library = SentencePieceProcessor(model_file=model_file)
-        self.bytes = [self.library.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        special = lambda i: any(test(i) for test in (self.library.is_control, self.library.is_unknown, self.library.is_byte, self.library.is_unused))
-        self.ids = {self.library.id_to_piece(i): i for i in range(self.library.get_piece_size()) if not special(i)}
-        merges = Merges({piece: self.library.get_score(i) for piece, i in self.ids.items()})
-        self.fits = Fits(merges)
+    def __init__(self, library: SentencePieceProcessor):
+        self.library = library
+        bytes_ids = [library.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
+        self.of_unknown = lambda piece: ids_as_bytes([bytes_ids[b] for b in piece.encode()])
+        special = lambda i: any(test(i) for test in (library.is_control, library.is_unknown, library.is_byte, library.is_unused))
+        scores = {library.id_to_piece(i): library.get_score(i) for i in range(library.get_piece_size()) if not special(i)}
+        self.ids = {piece: ids_as_bytes([library.piece_to_id(piece)]) for piece in scores}
         self.automaton = ahocorasick.Automaton()
-        for piece in self.ids:
-            steps = merges.steps(piece)
+        merges = Merges(scores)
+        for piece in map(Piece, scores, repeat(merges)):
             # A piece that its own merges don't lead to never comes out of a text.
-            if len(piece) == 1 or steps and steps[-1][1] == piece:
-                self.automaton.add_word(piece, piece)
+            if len(piece.text) == 1 or piece.steps and piece.steps[-1][1] == piece.text:
+                self.automaton.add_word(piece.text, (len(piece.text) - 1, piece.text, piece.after, piece.follows))
         self.automaton.make_automaton()
         # Two characters that stand side by side in no piece always part the text.
-        self.joined = {piece[i:i + 2] for piece in self.ids for i in range(len(piece) - 1)}
+        self.joined = {piece[i:i + 2] for piece in scores for i in range(len(piece) - 1)}
+        letters = set("".join(scores))
+        self.border = next(c for c in map(chr, range(0xE000, 0x110000)) if c not in letters)
         apart = not any(pair[1] == SPACE != pair[0] for pair in self.joined)
-        self.words = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+" if apart else r"(?s).+")
+        marks = "".join(c for c in string.punctuation + string.whitespace if not any(letter + c in self.joined for letter in string.ascii_letters))
+        plain = f"{SPACE}*[a-zA-Z]++(?=[{SPACE}{re.escape(marks)}]|$)"
+        self.words = re.compile(f"{plain}|{SPACE}*[^{SPACE}]+|{SPACE}+" if apart else r"(?s).+")
         self.known: dict[str, bytes] = {}
 
     def last_pieces(self, text: str) -> list[str]:
-        """The last piece of each prefix of ``text``, beginning with the empty one.  A
-        character that no piece holds stands for itself."""
-        last, fits = [""], self.fits
-        for end, piece in self.automaton.iter(text):
-            if end < len(last) - 1:
+        """The last piece that ends with each character of ``text``.  A character that no
+        piece holds stands for itself."""
+        last: list[str] = []
+        done = -1
+        for end, (more, piece, after, follows) in self.automaton.iter(text):
+            if end == done:
                 continue
-            while len(last) <= end:
-                last.append(text[len(last) - 1])
-            if fits[last[end + 1 - len(piece)], piece]:
+            if len(last) < end:
+                last.extend(text[len(last):end])
+            before = last[end - more - 1] if end > more else ""
+            fits = after.get(before)
+            if fits is None:
+                fits = after[before] = follows(before)
+            if fits:
                 last.append(piece)
-        return last + list(text[len(last) - 1:])
-
-    def encode_word(self, word: str) -> bytes:
-        cuts = [i for i in range(1, len(word)) if word[i - 1:i + 1] not in self.joined]
-        return b"".join([self.remembered(word[i:j], self.encode_part) for i, j in zip([0, *cuts], [*cuts, len(word)])])
-
-    def remembered(self, part: str, encode: Callable[[str], bytes]) -> bytes:
-        found = self.known.get(part)
-        if found is None:
-            found = encode(part)
-            if len(part) <= LONGEST_WORD:
-                self.known[part] = found
-        return found
-
-    def encode_part(self, word: str) -> bytes:
-        last, pieces, end = self.last_pieces(word), [], len(word)
-        while end:
-            pieces.append(last[end])
-            end -= len(last[end])
-        ids = []
-        for piece in reversed(pieces):
-            found = self.ids.get(piece)
-            ids.extend([self.bytes[b] for b in piece.encode()] if found is None else [found])
-        return ids_as_bytes(ids)
-
-    def encode(self, text: str | None) -> bytes:
-        """The ids of a whole text; null and empty texts have none."""
-        if not text:
-            return b""
+                done = end
+        last.extend(text[len(last):])
+        return last
+
+    def encode_parts(self, parts: list[str]) -> Iterator[bytes]:
+        """The ids of parts of words, found in one pass with a border between them that no
+        piece holds."""
+        last = self.last_pieces(self.border.join(parts))
+        start = 0
+        for part in parts:
+            end, ids = start + len(part) - 1, []
+            while end >= start:
+                piece = last[end]
+                ids.append(self.ids.get(piece) or self.of_unknown(piece))
+                end -= len(piece)
+            ids.reverse()
+            yield b"".join(ids)
+            start += len(part) + 1
+
+    def learn(self, words: set[str]) -> None:
+        """Add the ids of ``words`` to those known."""
+        known, parts = self.known, {word: self.cut(word) for word in words if not word.lstrip(SPACE).isascii()}
+        new = list(words.difference(parts).union(*parts.values()).difference(known))
+        known.update(zip(new, self.encode_parts(new)))
+        known.update((word, b"".join(map(known.__getitem__, found))) for word, found in parts.items())
+
+    def cut(self, word: str) -> list[str]:
+        at = [i for i in range(1, len(word)) if word[i - 1:i + 1] not in self.joined]
+        return [word[i:j] for i, j in zip([0, *at], [*at, len(word)])]
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """The ids of each whole text; null and empty texts have none."""
         if len(self.known) > KNOWN:
             self.known.clear()
-        known = self.known.get
-        return b"".join([known(word) or self.remembered(word, self.encode_word) for word in self.words.findall(self.library.normalize(text))])
+        words = [self.words.findall(self.library.normalize(text)) if text else [] for text in texts]
+        self.learn(set().union(*words).difference(self.known))
+        return [b"".join(map(self.known.__getitem__, found)) for found in words]
 
 
 @functools.cache
 def encoder(model_file: str) -> PieceEncoder:
     """The encoder of this worker process for ``model_file``."""
-    return PieceEncoder(model_file)
+    made = PieceEncoder(library(model_file))
+    gc.freeze()  # it lasts as long as the process, so there is no need to look through it again
+    return made
+
+
+@functools.cache
+def library(model_file: str) -> SentencePieceProcessor:
+    return SentencePieceProcessor(model_file=model_file)
 
 
 def encode_pieces(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -172,7 +190,7 @@ def encode_pieces(docs: DataFrame, model_file: str, id_col: str = "doc_id", text
         for batch in batches:
             at = 0
             for texts in text_runs(batch.column(1)):
-                ids = [pieces.encode(text) for text in texts]
+                ids = pieces.encode(texts)
                 ends = np.cumsum([0, *map(len, ids)]) // 4
                 values = pa.array(np.frombuffer(b"".join(ids), "<i4"))
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(texts)), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)],
@@ -189,9 +207,11 @@ def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
     share_package(encoded.sparkSession)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        library = encoder(model_file).library
+        decode_ids = library(model_file).decode
         for batch in batches:
-            texts = [None if ids.as_py() is None else library.decode(ids.as_py()) for ids in batch.column(1)]
+            ids = batch.column(1)
+            values, ends = ids.values.to_numpy(zero_copy_only=False), ids.offsets.to_numpy()
+            texts = [decode_ids(values[i:j].tolist()) if valid else None for i, j, valid in zip(ends, ends[1:], ids.is_valid().to_pylist())]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, text string")
