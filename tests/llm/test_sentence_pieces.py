@@ -17,12 +17,12 @@ def model_file():
 
 
 def test_ids_equal_the_librarys(model_file):
-    encoder, library, rng = PieceEncoder(model_file), SentencePieceProcessor(model_file=model_file), random.Random(3)
+    library, rng = SentencePieceProcessor(model_file=model_file), random.Random(3)
     pieces = [library.id_to_piece(rng.randrange(300, 32_000)) for _ in range(400)]
     letters = ["a", "b", "the", "ing", " ", " ", "  ", "\n", "\n\n", "\t", "▁", "é", "日", "😀", "\x00", "<s>", "aaaa", "====", "--", "1", "."]
     texts = ODD_TEXTS + ["".join(rng.choice(choice) for _ in range(rng.randint(1, 25))) for choice in (letters, pieces) for _ in range(4000)]
-    for text in texts:
-        assert memoryview(encoder.encode(text)).cast("i").tolist() == library.encode(text or ""), repr(text)
+    for text, ids in zip(texts, PieceEncoder(library).encode(texts)):
+        assert memoryview(ids).cast("i").tolist() == library.encode(text or ""), repr(text)
 
 
 def test_tables_of_texts_there_and_back(spark, model_file):
