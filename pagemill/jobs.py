@@ -17,6 +17,7 @@ from pagemill.operators import crawl as CR
 from pagemill.operators import embeddings as EM
 from pagemill.operators import extract as EX
 from pagemill.operators import search as SE
+from pagemill.operators import similar as SI
 from pagemill.operators import sketches as SK
 from pagemill.operators import terms as TM
 from pagemill.operators import weights as WT
@@ -405,6 +406,18 @@ def page_search(spark: SparkSession, root: str) -> DataFrame:
     return SE.page_search(CR.keyword_dedup(t.search_keywords).select("keyword"), t.docword_store, t.corpus_pages)
 
 
+def related_pages(spark: SparkSession, root: str) -> DataFrame:
+    """The ten other stored pages whose weighted terms are most like each page's."""
+    t = Tables(spark, root)
+    pages = CP.page_table_dedup(t.corpus_pages).select(F.col("id").alias("pageid"))
+    return SI.related_pages(t.docword_store.join(pages, "pageid", "left_semi"))
+
+
+def page_topic_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Pages sorted into up to 20 topic groups, each with its ten heaviest terms."""
+    return SI.page_topic_groups(WT.term_weights(_latest(spark, root), KOREAN))
+
+
 def term_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
     """Terms that share sentences, and how much more often than by chance."""
     return SE.term_cooccurrence(sentence_term_arrays(spark, root))
