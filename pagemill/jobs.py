@@ -24,6 +24,7 @@ from pagemill.operators import weights as WT
 from pagemill.operators.weights import next_id
 from pagemill.plans import ingest as IN
 from pagemill.plans import upkeep as UP
+from pagemill.plans.cycle import CrawlCycle
 from pagemill.plans.term_index import TermTable, corpus_weights
 from pagemill.profiles import KOREAN, PORTAL
 from pagemill.schemas import PAGE
@@ -465,14 +466,13 @@ def training_vocabulary(spark: SparkSession, root: str) -> DataFrame:
 def word2vec_train(spark: SparkSession, root: str) -> DataFrame:
     """Skip-gram vectors of the training vocabulary."""
     sentences = EM.training_sentences(_news_latest(spark, root), KOREAN)
-    return EM.model_vectors(EM.word2vec_train(sentences))
+    return EM.trained_vectors(sentences)
 
 
 def embedding_training(spark: SparkSession, root: str) -> DataFrame:
     """Train Word2Vec end to end, save the model to a fresh folder and read its vectors back."""
     sentences = EM.training_sentences(_news_latest(spark, root), KOREAN)
-    model = EM.word2vec_train(sentences)
-    return EM.store_model(model, new_run_folder(spark, "word2vec") + "/model")
+    return EM.trained_vectors(sentences, new_run_folder(spark, "word2vec") + "/model")
 
 
 def embedding_model_store(spark: SparkSession, root: str) -> DataFrame:
@@ -482,12 +482,15 @@ def embedding_model_store(spark: SparkSession, root: str) -> DataFrame:
 
 def embedding_neighbours(spark: SparkSession, root: str) -> DataFrame:
     """The ten nearest terms by cosine for each term of a freshly trained model."""
-    vocabulary = training_vocabulary(spark, root)
-    if vocabulary.isEmpty():
-        return EM.embedding_neighbours(spark.createDataFrame([], "word string, vector array<double>"))
     return EM.embedding_neighbours(word2vec_train(spark, root))
 
 
+def crawl_cycle(spark: SparkSession, root: str) -> DataFrame:
+    """One whole crawl cycle in a fresh folder: new pages, their tagging, the term table over
+    the grown corpus and new embeddings.  One row for each step with what it wrote."""
+    return CrawlCycle(spark, Tables(spark, root), new_run_folder(spark, "crawl_cycle")).run()
+
+
 def token_tagging(spark: SparkSession, root: str) -> DataFrame:
     """Raw page text tokenised and tagged with the lexicon."""
     from pagemill.operators.tagging import token_tagging as tag

@@ -13,7 +13,7 @@ def page_search(phrases: DataFrame, terms: DataFrame, pages: DataFrame, k: int =
     stored weights of its distinct words, compared exactly.  A page need not hold them all.
 
     Page texts join last, when only ``k`` pages a phrase are left."""
-    words = phrases.select("keyword", F.explode(F.array_distinct(F.split("keyword", r"\s+"))).alias("word"))
+    words = phrases.select("keyword", F.explode(F.array_distinct(F.split("keyword", r"(?U)\s+"))).alias("word"))
     stored = terms.join(pages.select(F.col("id").alias("pageid")), "pageid", "left_semi").select("pageid", "word", "tfidf")
     scored = stored.join(words, "word").groupBy("keyword", "pageid").agg(F.round(F.sum("tfidf"), 9).alias("score"))
     best = Window.partitionBy("keyword").orderBy(F.desc("score"), "pageid")

@@ -88,15 +88,10 @@ def upsert_terms(stored: DataFrame, incoming: DataFrame, id_base: DataFrame,
             cols[c] = F.when(F.col("i.pageid_present").isNotNull(), F.col(f"i.{c}")).otherwise(F.col(f"s.{c}"))
         else:
             cols[c] = F.coalesce(F.col(f"s.{c}"), F.col(f"i.{c}"))
-    merged = (s.join(i, ["pageid", "word"], "full")
-              .select(F.col("s.id").alias("id"), "pageid", "word",
-                      *[cols[c].alias(c) for c in ("cnt", "tf", "tfidf")]))
-    old = merged.where(F.col("id").isNotNull())
-    new = merged.where(F.col("id").isNull())
-    new = (new.crossJoin(F.broadcast(id_base))
-           .withColumn("id", F.col("base") + F.monotonically_increasing_id())
-           .drop("base"))
-    return old.unionByName(new.select(old.columns))
+    new_id = F.col("base") + F.monotonically_increasing_id()
+    return (s.join(i, ["pageid", "word"], "full").crossJoin(F.broadcast(id_base))
+            .select(F.coalesce("s.id", new_id).alias("id"), "pageid", "word",
+                    *[cols[c].alias(c) for c in ("cnt", "tf", "tfidf")]))
 
 
 def next_id(*frames: DataFrame) -> DataFrame:

@@ -90,3 +90,10 @@ def test_neighbours_by_cosine(spark):
     assert near["b"] == [("a", 1.0), ("", 0.707107), ("c", 0.0)]
     assert near["c"] == [("", 0.0), ("a", 0.0), ("b", 0.0)]
     assert EM.embedding_neighbours(spark.createDataFrame(rows[:0], "word string, vector array<double>")).count() == 0
+
+
+def test_no_frequent_term_gives_no_vectors(spark, tmp_path):
+    rare = sentences(spark, [["a", "b"]] * 39)
+    assert EM.trained_vectors(rare, settings=SMALL).count() == 0
+    assert EM.trained_vectors(rare, str(tmp_path / "model"), SMALL).columns == ["word", "vector"]
+    assert EM.embedding_neighbours(EM.trained_vectors(rare.limit(0), settings=SMALL)).count() == 0

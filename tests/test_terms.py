@@ -95,3 +95,12 @@ def test_empty_token_list_has_no_terms(spark):
     df = tagged(spark, [(1, [], [])])
     assert WT.term_counts(df).count() == 0
     assert TM.token_sentences(df).count() == 0
+
+
+def test_page_search_splits_phrases_at_any_white_space(spark):
+    from pagemill.operators.search import page_search
+    phrases = spark.createDataFrame([("b\u3000a a",), ("a b",), ("none",)], "keyword string")
+    terms = spark.createDataFrame([(1, "a", 0.5), (1, "b", 0.25), (2, "b", 1.0), (3, "B", 9.0), (4, "a", 2.0)], "pageid long, word string, tfidf double")
+    pages = spark.createDataFrame([(i, f"u{i}", f"t{i}") for i in (1, 2, 3)], "id long, url string, title string")
+    got = sorted(map(tuple, page_search(phrases, terms, pages).collect()))
+    assert got == sorted((k, *row) for k in ("a b", "b\u3000a a") for row in [(1, 2, "u2", "t2", 1.0), (2, 1, "u1", "t1", 0.75)])
