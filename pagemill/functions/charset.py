@@ -1,18 +1,23 @@
 """Decoding captured response bytes.
 
 The charset rule: no content type gives '', a content type mentioning utf-8 (any case)
-is UTF-8, anything else is EUC-KR.  Invalid bytes become U+FFFD and decoding never
-fails.  Spark's built-in ``decode`` rejects EUC-KR and raises on bad input unless
+is UTF-8, anything else is EUC-KR.  Each invalid byte becomes a U+FFFD, so a character
+of which two bytes are left gives two, and decoding never fails.  Spark's built-in ``decode`` rejects EUC-KR and raises on bad input unless
 legacy session settings are changed, so this is an Arrow-batched pandas UDF.
 """
 
 from __future__ import annotations
 
+import codecs
+
 import pandas as pd
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def replace_each_byte(error: UnicodeDecodeError) -> tuple[str, int]:
+    return "\ufffd" * (error.end - error.start), error.end
+
 
 def decode_bytes(content, content_type) -> str | None:
     if content is None:
@@ -20,7 +25,9 @@ def decode_bytes(content, content_type) -> str | None:
     if content_type is None:
         return ""
     charset = "utf-8" if "utf-8" in content_type.lower() else "euc-kr"
-    return bytes(content).decode(charset, errors="replace")
+    # Registered here, since worker processes get this function without its module's start.
+    codecs.register_error("replace_each_byte", replace_each_byte)
+    return bytes(content).decode(charset, errors="replace_each_byte")
 
 
 def _decode_series(content: pd.Series, content_type: pd.Series) -> pd.Series:

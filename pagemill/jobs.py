@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from pagemill.functions import text as TX
 from pagemill.functions.charset import decode_response
+from pagemill.operators import bursts as BU
 from pagemill.operators import corpus as CP
 from pagemill.operators import crawl as CR
 from pagemill.operators import embeddings as EM
 from pagemill.operators import extract as EX
+from pagemill.operators import names as NA
 from pagemill.operators import search as SE
 from pagemill.operators import similar as SI
 from pagemill.operators import sketches as SK
@@ -27,7 +29,7 @@ from pagemill.plans import upkeep as UP
 from pagemill.plans.cycle import CrawlCycle
 from pagemill.plans.term_index import TermTable, corpus_weights
 from pagemill.profiles import KOREAN, PORTAL
-from pagemill.schemas import PAGE
+from pagemill.schemas import LEXICON, PAGE
 from pagemill.sources.snapshots import AppendTable, SnapshotTable
 from pagemill.sources.tables import Tables
 from pagemill.sources.workspace import materialize, new_run_folder
@@ -282,10 +284,12 @@ def run_ingest(spark: SparkSession, ingest: IN.Ingest, table: AppendTable,
 
 
 def ingest_new_pages(spark: SparkSession, root: str) -> DataFrame:
-    """Run the ingest and append its batch to the page table; the rejected candidates
-    and their reasons are kept beside the table in ``rejections``."""
+    """Run the ingest and append its batch to the page table.  Beside the table are kept the
+    rejected candidates with their reasons in ``rejections`` and the search requests of the
+    keywords that still lack a response, for the next crawl, in ``pending_requests``."""
     ingest = _ingest(spark, root, reuse=True)
     run = new_run_folder(spark, "page_table")
+    pending_search_requests(spark, root).write.parquet(run + "/pending_requests")
     table = AppendTable(spark, ingest.pages, run + "/appended", PAGE)
     run_ingest(spark, ingest, table, rejections_folder=run + "/rejections")
     return table.appended()
@@ -485,6 +489,21 @@ def embedding_neighbours(spark: SparkSession, root: str) -> DataFrame:
     return EM.embedding_neighbours(word2vec_train(spark, root))
 
 
+def term_bursts(spark: SparkSession, root: str) -> DataFrame:
+    """Months in which a term suddenly stands on far more pages than usual."""
+    return BU.term_bursts(term_weights(spark, root), Tables(spark, root).corpus_pages)
+
+
+def compound_names(spark: SparkSession, root: str) -> DataFrame:
+    """Names of four or more characters that the analyser cuts into pieces; the lexicon with
+    them added is written as a new snapshot."""
+    lexicon = Tables(spark, root).lexicon
+    names = materialize(NA.compound_names(materialize(_latest(spark, root)), lexicon, KOREAN))
+    added = names.select(F.col("name").alias("surface"), F.col("name").alias("stem"), F.lit("ProperNoun").alias("pos"))
+    SnapshotTable(spark, new_run_folder(spark, "lexicon"), LEXICON).commit(lexicon.unionByName(added))
+    return names
+
+
 def crawl_cycle(spark: SparkSession, root: str) -> DataFrame:
     """One whole crawl cycle in a fresh folder: new pages, their tagging, the term table over
     the grown corpus and new embeddings.  One row for each step with what it wrote."""

@@ -113,18 +113,20 @@ def term_weight_drift(stored: DataFrame, weights: DataFrame) -> DataFrame:
                     (F.col("new_tfidf") - F.col("stored_tfidf")).alias("delta")))
 
 
-def monthly_term_trend(weights: DataFrame, pages: DataFrame, utc_offset_hours: int = 9) -> DataFrame:
-    """Terms per publication month (local calendar at the portal's offset).
+def publication_months(pages: DataFrame, utc_offset_hours: int = 9) -> DataFrame:
+    """(``pageid``, ``month``) of the pages with a known date, by the local calendar at the
+    portal's offset.
 
     ``date`` is epoch milliseconds, so the local day is plain integer arithmetic and
     does not depend on the session time zone."""
     shift = utc_offset_hours * 3_600_000
-    p = (pages.where(F.col("date") != 0)
-         .select(F.col("id").alias("pageid"),
-                 F.trunc(F.date_from_unix_date(
-                     F.floor((F.col("date") + shift) / 86_400_000).cast("int")), "month")
-                 .alias("month")))
-    return (weights.join(p, "pageid")
+    day = F.date_from_unix_date(F.floor((F.col("date") + shift) / 86_400_000).cast("int"))
+    return pages.where(F.col("date") != 0).select(F.col("id").alias("pageid"), F.trunc(day, "month").alias("month"))
+
+
+def monthly_term_trend(weights: DataFrame, pages: DataFrame, utc_offset_hours: int = 9) -> DataFrame:
+    """Terms per publication month."""
+    return (weights.join(publication_months(pages, utc_offset_hours), "pageid")
             .groupBy("month", "word")
             .agg(F.count(F.lit(1)).alias("pages"), F.sum("cnt").alias("total_cnt"),
                  F.avg("tfidf").alias("mean_tfidf")))
