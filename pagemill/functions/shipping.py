@@ -15,6 +15,7 @@ WORKER_MODULES = (
     "pagemill.profiles",
     "pagemill.functions.charset",
     "pagemill.functions.html",
+    "pagemill.functions.words",
     "pagemill.operators.extract",
 )
 

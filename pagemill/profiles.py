@@ -66,6 +66,10 @@ class LanguageProfile:
     number_tag: str = "Number"
     punctuation_tag: str = "Punctuation"
     particle_tag: str = "Josa"
+    verb_tag: str = "Verb"
+    # What the stem of a verb ends with, and endings that verbs take beside the lexicon's.
+    verb_end: str = "다"
+    verb_endings: tuple[str, ...] = ("해요", "어요", "아요", "아서", "지")
     time_units: tuple[str, ...] = KOREAN_TIME_UNITS
     particles: tuple[str, ...] = KOREAN_PARTICLES
     # Phrases of exactly this many characters, without space or comma, are proper nouns.
