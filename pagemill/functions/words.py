@@ -20,6 +20,15 @@ class WordCutter:
         longest = lambda words: max(map(len, words), default=0)
         self.noun_length, self.root_length = longest(self.nouns), longest(self.roots)
         self.end_length = max(longest(self.particles), longest(self.endings))
+        self.known: dict[str, list[tuple[str, str]]] = {}
+
+    def remembered(self, word: str) -> list[tuple[str, str]]:
+        """The pieces of ``word``, worked out once as long as there is room."""
+        if word not in self.known:
+            if len(self.known) >= 200_000:
+                self.known.clear()
+            self.known[word] = self.cut(word)
+        return self.known[word]
 
     def cut(self, word: str) -> list[tuple[str, str]]:
         """The pieces of ``word`` as (text, part of speech)."""
