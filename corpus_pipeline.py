@@ -54,8 +54,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Tokenise and pack into sequences of 1,024 tokens."""
-    return packing.pack_texts(docs, queries.tokenizer_file("byte_bpe_50k.json"), 1024)
+    """Tokenise and pack into sequences of 1,024 tokens; each piece comes with its token ids,
+    little-endian unsigned 32-bit integers."""
+    return packing.pack_texts(docs, queries.tokenizer_file("byte_bpe_50k.json"), 1024, with_ids=True)
 
 
 STAGES = [
