@@ -114,6 +114,7 @@ def pack(pieces: DataFrame, capacity: int = 1024, group_size: int = 50_000) -> D
 def pack_texts(docs: DataFrame, tokenizer_file: str, capacity: int = 1024, with_ids: bool = False,
                id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Cut and pack whole texts.  Repeated rows are packed as often as they occur; columns
-    beside id and text are ignored."""
+    beside id and text are ignored.  With token ids the groups that are packed side by side
+    are smaller, since a task holds those of a whole group."""
     return pack(materialize(cut(docs, tokenizer_file, capacity, id_col=id_col, text_col=text_col,
-                                with_ids=with_ids)), capacity)
+                                with_ids=with_ids)), capacity, 10_000 if with_ids else 50_000)
