@@ -8,7 +8,7 @@ those columns is a Spark expression.
 
 from __future__ import annotations
 
-from typing import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -136,8 +136,10 @@ def caption_removal(parsed: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------ blogs
 
-def frame_resolution(outer: DataFrame, http: DataFrame, site: SiteProfile = PORTAL) -> DataFrame:
-    """Resolve each parsed blog page to its post document.
+def frame_resolution(outer: DataFrame, http: DataFrame | Callable[[DataFrame], DataFrame],
+                     site: SiteProfile = PORTAL) -> DataFrame:
+    """Resolve each parsed blog page to its post document.  ``http`` holds the captures, or
+    gives those of the frames (``url``) that it is called with.
 
     Returns the outer url, ``frame_url``, ``has_document``, ``error`` and the parsed
     fields of the post document (from the frame capture or the page itself).
@@ -148,6 +150,7 @@ def frame_resolution(outer: DataFrame, http: DataFrame, site: SiteProfile = PORT
     o = outer.withColumn("frame_url", F.when(
         F.col("has_frame"), F.concat(F.lit(site.blog_base_url), F.coalesce(F.col("frame_src"), F.lit("")))))
     wanted = o.where(F.col("frame_url").isNotNull()).select(F.col("frame_url").alias("url"))
+    http = http(wanted) if callable(http) else http
     frame_caps = ok_page_captures(http.where(F.col("status") == site.ok_status), site, urls=wanted)
     frames = html_stage(frame_caps, site).select(
         F.col("url").alias("_f_url"), *[F.col(c).alias(f"_f_{c}") for c in fields])
@@ -210,14 +213,15 @@ def blog_date(post: DataFrame, site: SiteProfile = PORTAL) -> DataFrame:
 
 def extracted_pages(news_parsed: DataFrame | None, blog_resolved: DataFrame | None,
                     site: SiteProfile = PORTAL) -> DataFrame:
-    """All extracted pages: ``url, kind, title, body, blog_date, error`` where
+    """All extracted pages: ``url, kind, title, body, blog_date, error, frame_url`` where
     ``error`` is the first failure among news extraction, frame resolution, blog
     title and blog body."""
     parts = []
     if news_parsed is not None:
         n = news_article_extract(news_parsed)
         parts.append(n.select("url", F.lit("news").alias("kind"), "title", "body",
-                              F.lit(None).cast("long").alias("blog_date"), "error"))
+                              F.lit(None).cast("long").alias("blog_date"), "error",
+                              F.lit(None).cast("string").alias("frame_url")))
     if blog_resolved is not None:
         title, t_err = _title_exprs()
         body, b_err = _body_exprs(site)
@@ -228,7 +232,7 @@ def extracted_pages(news_parsed: DataFrame | None, blog_resolved: DataFrame | No
             "url", F.lit("blog").alias("kind"),
             F.when(error.isNull(), title).alias("title"),
             F.when(error.isNull(), body).alias("body"),
-            F.when(doc, date).alias("blog_date"), error.alias("error")))
+            F.when(doc, date).alias("blog_date"), error.alias("error"), "frame_url"))
     out = parts[0]
     for other in parts[1:]:
         out = out.unionByName(other)

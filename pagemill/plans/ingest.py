@@ -85,13 +85,22 @@ class Ingest:
     def extracted(self) -> DataFrame:
         return self._once("extracted", self._extract)
 
+    def to_extract(self) -> DataFrame:
+        """The candidates (``url``, ``kind``) whose pages are parsed."""
+        return self.dedup()
+
+    def captures_of(self, urls: DataFrame) -> DataFrame:
+        """Captures that include all those of ``urls``."""
+        return self.http
+
     def _extract(self) -> DataFrame:
-        d = self.dedup()
+        d = self.to_extract()
+        http = self.captures_of(d)
         news = EX.html_stage(EX.ok_page_captures(
-            self.http, self.site, "news", d.where(F.col("kind") == "news")), self.site)
+            http, self.site, "news", d.where(F.col("kind") == "news")), self.site)
         outer = EX.html_stage(EX.ok_page_captures(
-            self.http, self.site, "blog", d.where(F.col("kind") == "blog")), self.site)
-        blogs = EX.frame_resolution(outer, self.http, self.site)
+            http, self.site, "blog", d.where(F.col("kind") == "blog")), self.site)
+        blogs = EX.frame_resolution(outer, self.captures_of, self.site)
         return EX.extracted_pages(news, blogs, self.site)
 
     def accepted(self) -> DataFrame:
@@ -102,6 +111,17 @@ class Ingest:
         date = F.coalesce(ntz_millis("published"), F.col("blog_date"), F.lit(0)).cast("long")
         return kept.join(d, "url").select("url", "title", "body", date.alias("date"))
 
+    def rejected_pages(self) -> DataFrame:
+        """``url``, ``frame_url``, ``stage`` and ``reason`` of extracted pages that failed or
+        are off topic or too long."""
+        body = F.col("body")
+        reason = (F.when(F.col("error").isNotNull(), F.col("error"))
+                  .when(~body.contains(self.lang.topic), F.lit("off_topic"))
+                  .when(F.char_length(body) >= self.lang.max_body_length, F.lit("too_long")))
+        stage = F.when(F.col("error").isNotNull(), "extraction").otherwise("topic")
+        return (self.extracted().select("url", "frame_url", stage.alias("stage"), reason.alias("reason"))
+                .where(F.col("reason").isNotNull()))
+
     def rejections(self) -> DataFrame:
         """Every candidate that did not become a page, with the first reason."""
         return self.rejected_by_stage().select("item", "reason")
@@ -127,13 +147,7 @@ class Ingest:
                         .when(F.col("status") != self.site.ok_status, F.lit("unknown_status")))
         not_fetched = fetched.where(fetch_reason.isNotNull()).select(
             F.lit("fetch").alias("stage"), F.col("url").alias("item"), fetch_reason.alias("reason"))
-        ex = self.extracted()
-        body = F.col("body")
-        reason = (F.when(F.col("error").isNotNull(), F.col("error"))
-                  .when(~body.contains(self.lang.topic), F.lit("off_topic"))
-                  .when(F.char_length(body) >= self.lang.max_body_length, F.lit("too_long")))
-        stage = F.when(F.col("error").isNotNull(), "extraction").otherwise("topic")
-        extraction = ex.where(reason.isNotNull()).select(stage.alias("stage"), F.col("url").alias("item"), reason.alias("reason"))
+        extraction = self.rejected_pages().select("stage", F.col("url").alias("item"), "reason")
         return redirect.unionByName(unsupported).unionByName(not_fetched).unionByName(extraction).distinct()
 
 
