@@ -69,11 +69,23 @@ def cyclic_weights(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3)) -> Da
 
 
 def draw(doc_id: Column, quality: Column, seed: int = 11) -> Column:
-    """A document's place in the draw, from 0 to 1: one minus ``u`` to the power of one over
-    its quality, which rises with ``-ln(u) / quality``.  ``u`` is a hash of the id and
-    ``seed``, so reruns agree."""
+    """A document's key in the draw, ``-ln(u) / quality``; the smallest keys are drawn.  ``u``
+    is a hash of the id and ``seed``, so reruns agree."""
     u = (F.pmod(F.xxhash64(doc_id, F.lit(seed)), F.lit(1 << 52)) + 1) / float((1 << 52) + 1)
-    return 1 - F.pow(u, 1 / quality)
+    return -F.ln(u) / quality
+
+
+def in_blocks(docs: DataFrame, sources: DataFrame, seed: int = 11) -> DataFrame:
+    """Add ``draw`` and the number of a ``_block`` of about ``BLOCK_ROWS`` documents or fewer,
+    which rises with it, to each document with words.
+
+    ``sources`` has ``_source``, ``_rows`` and the mean ``_quality``.  Keys are exponential, so
+    they lie densest at zero, where their density is the mean quality.  Blocks of equal width
+    that are right there are too large nowhere, however qualities are spread."""
+    scale = F.ceil(F.col("_rows") / BLOCK_ROWS) * F.col("_quality")
+    return (docs.where("size > 0").select("source", "doc_id", "size", draw(F.col("doc_id"), F.col("quality"), seed).alias("draw"))
+            .join(sources, F.col("source").eqNullSafe(F.col("_source")))
+            .withColumn("_block", F.floor(F.col("draw") * scale)).drop("_source", "_rows", "_quality"))
 
 
 def plan_mix(docs: DataFrame, weigh=cyclic_weights, most_epochs: int = 3, seed: int = 11) -> DataFrame:
@@ -85,17 +97,15 @@ def plan_mix(docs: DataFrame, weigh=cyclic_weights, most_epochs: int = 3, seed:
     ``weight`` to the sources (``source``, ``source_size``).  The document that crosses the
     target is drawn if that brings the source nearer to it.
 
-    Sources are cut into blocks of about 20,000 documents by their place in the draw, so
-    the running sum over a source that holds a third of all rows is spread over many tasks.
+    Sources are cut into blocks of documents by their place in the draw, so the running sum
+    over a source that holds a third of all rows is spread over many tasks.
     """
-    sources = docs.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("_rows"))
+    sources = docs.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("_rows"),
+                                        F.avg("quality").alias("_quality"))
     passes = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(F.lit(0))
     plan = targets(weigh(sources), most_epochs).withColumn("passes", F.least(passes, F.lit(most_epochs)))
     plan = plan.withColumn("_rest", F.col("target") - F.col("passes") * F.col("source_size"))
-    blocks = plan.select(F.col("source").alias("_source"), "_rest", F.ceil(F.col("_rows") / BLOCK_ROWS).alias("_blocks"))
-    rows = (docs.where("size > 0").select("source", "doc_id", "size", draw(F.col("doc_id"), F.col("quality"), seed).alias("draw"))
-            .join(blocks, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
-            .withColumn("_block", F.floor(F.col("draw") * F.col("_blocks"))))
+    rows = in_blocks(docs, plan.select(F.col("source").alias("_source"), "_rows", "_quality", "_rest"), seed)
     summed = running_totals(rows, ["source"], "_block", [F.col("draw"), F.col("doc_id")], _before="size")
     last = (summed.where(F.col("_before") + F.col("size") / 2 <= F.col("_rest")).groupBy(F.col("source").alias("_source"))
             .agg(F.max(F.struct("draw", "doc_id")).alias("_last")))

@@ -169,7 +169,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 10,
     to the smaller id.
 
     ``width`` is the step of a hash function in units of the typical distance to the tenth
-    neighbour.  Queries go to the vectors in blocks of ``block``, with the buckets that they
+    neighbour.  Queries go to the vectors in blocks of about ``block``, with the buckets that they
     visit; every task keeps only the nearest it has seen, so no list of candidates is
     shuffled.  Of equal vectors only the ``count + 1`` smallest ids are searched, which are
     all that can rank.  Queries whose buckets hold fewer than ``count`` others are compared
@@ -180,9 +180,9 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 10,
     copies = Window.partitionBy("v").orderBy("vec_id")
     held = materialize(usable(vectors, id_col, vector_col).dropDuplicates(["vec_id"])
                        .withColumn("_n", F.row_number().over(copies)).where(F.col("_n") <= count + 1).drop("_n"))
-    asked = materialize(usable(queries, id_col, vector_col).dropDuplicates(["vec_id"]).withColumn("_length", F.size("v"))
-                        .withColumn("_place", F.row_number().over(Window.partitionBy("_length").orderBy("vec_id")))
-                        .withColumn("_block", F.floor((F.col("_place") - 1) / block)))
+    asked = materialize(usable(queries, id_col, vector_col).dropDuplicates(["vec_id"]).withColumn("_length", F.size("v")))
+    blocks = asked.groupBy("_length").agg(F.ceil(F.count("*") / block).alias("_blocks"))
+    asked = materialize(asked.join(blocks, "_length").withColumn("_block", F.pmod(F.xxhash64("vec_id"), F.col("_blocks"))))
     step = width * typical_distance(held)
     nearest = Window.partitionBy("query_id").orderBy("score", "vec_id")
     results = held.sparkSession.createDataFrame([], "query_id long, vec_id long, score double")

@@ -180,6 +180,15 @@ def test_mix_meets_targets(spark, docs):
     assert mixing.plan_mix(sizes.limit(0)).count() == 0
 
 
+def test_draw_blocks_stay_small_whatever_the_quality(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "BLOCK_ROWS", 1000)
+    for quality in ("0.05D", "0.5D", "1.0D", "IF(id % 10 = 0, 1.0D, 0.05D)"):
+        rows = spark.range(50_000).selectExpr("id AS doc_id", "'s' AS source", "1L AS size", f"{quality} AS quality")
+        sources = rows.groupBy(F.col("source").alias("_source")).agg(F.count("*").alias("_rows"), F.avg("quality").alias("_quality"))
+        sizes = [r[1] for r in mixing.in_blocks(rows, sources).groupBy("_block").count().collect()]
+        assert sum(sizes) == 50_000 and max(sizes) < 1200
+
+
 def test_language_of_held_out_texts(spark):
     english, german = "the and with that from which were have this there".split(), "und der nicht eine mit sich auch werden über schön".split()
     rng = random.Random(8)
