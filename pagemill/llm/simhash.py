@@ -71,6 +71,8 @@ def close_pairs(prints: DataFrame, max_bits: int = 3) -> DataFrame:
     A pair can meet in several index entries.  It is kept only in the first segment that
     qualifies and, there, at the bit that differs (the lowest if none does).  That and the
     distance are conditions of the join itself, so no candidate list is ever written.
+    The index has 64 rows for each fingerprint, which the planner's size estimate leaves
+    out; the merge hint keeps it from being gathered on the driver as a small table.
     """
     count = max_bits // 2 + 1
     bounds = [64 * i // count for i in range(count + 1)]
@@ -95,7 +97,7 @@ def close_pairs(prints: DataFrame, max_bits: int = 3) -> DataFrame:
         at_bit = F.expr("(shiftrightunsigned(a.bits ^ b.bits, a.bit) & 1) = 1")
         first = first | (here & F.when(within == 0, F.col("a.bit") == lowest).otherwise(at_bit))
     assert len(segment_of) == 64
-    return a.join(b, (F.col("a.bit") == F.col("b.bit")) & (F.col("a.rest") == F.col("b.rest"))
+    return a.join(b.hint("merge"), (F.col("a.bit") == F.col("b.bit")) & (F.col("a.rest") == F.col("b.rest"))
                   & (F.col("a.bits") < F.col("b.bits")) & (F.bit_count(differ) <= max_bits) & first
                   ).select(F.col("a.bits").alias("a"), F.col("b.bits").alias("b"))
 

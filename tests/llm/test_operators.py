@@ -118,6 +118,12 @@ def test_simhash_groups_equal_brute_force(spark, docs):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_fingerprint_index_stays_off_the_driver(spark):
+    """Its size estimate leaves out the 64 entries of each fingerprint, so it seems small."""
+    prints = spark.range(1000).select(F.xxhash64("id").alias("bits"))
+    assert "Broadcast" not in simhash.close_pairs(prints)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_fingerprint_is_the_majority_of_spark_hashes(spark):
     text = "A b C d e"
     shingles = spark.createDataFrame([("a b c",), ("b c d",), ("c d e",)], "s string").select(F.xxhash64("s")).collect()
