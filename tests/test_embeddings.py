@@ -1,13 +1,18 @@
 """Embedding training input, vocabulary, model storage and vector quality."""
 
+import itertools
 import os
 import random
 import tempfile
+from collections import Counter
+from dataclasses import replace
 
 import pytest
+from pyspark.ml.feature import Word2VecModel
 from pyspark.sql import functions as F
 
 from pagemill.operators import embeddings as EM
+from pagemill.operators import skipgram
 from pagemill.profiles import EmbeddingSettings
 
 SMALL = EmbeddingSettings(vector_size=16, max_iter=5, min_count=40, num_partitions=1)
@@ -97,3 +102,30 @@ def test_no_frequent_term_gives_no_vectors(spark, tmp_path):
     assert EM.trained_vectors(rare, settings=SMALL).count() == 0
     assert EM.trained_vectors(rare, str(tmp_path / "model"), SMALL).columns == ["word", "vector"]
     assert EM.embedding_neighbours(EM.trained_vectors(rare.limit(0), settings=SMALL)).count() == 0
+
+
+def test_vectors_repeat_with_any_number_of_partitions(spark):
+    rng = random.Random(3)
+    rows = [[rng.choice("abcdefgh") for _ in range(5)] for _ in range(400)]
+    one, three = ({r.word: r.vector for r in EM.model_vectors(EM.word2vec_train(sentences(spark, rows).repartition(n), replace(SMALL, num_partitions=n))).collect()}
+                  for n in (1, 3))
+    assert one == three and len(one) == 8
+
+
+def test_pairs_are_counted_inside_sentences(spark):
+    """Window 2, sentences cut after 4 known words; "?" is not in the vocabulary."""
+    rows = [["a", "?", "b", "b", "a", "a", "b"], ["?"], [], ["a"]]
+    got = {(r.word, r.other): r.n for r in skipgram.word_pairs(sentences(spark, rows), ["a", "b"], 2, 4).collect()}
+    want = Counter()
+    for part in ("abba", "ab"):
+        for i, j in itertools.permutations(range(len(part)), 2):
+            want["ab".index(part[i]), "ab".index(part[j])] += max(0, 3 - abs(i - j))
+    assert got == {pair: n for pair, n in want.items() if n}
+
+
+def test_saved_model_keeps_its_parameters(spark, tmp_path):
+    model = EM.word2vec_train(sentences(spark, [["a", "b", "c"]] * 50), SMALL)
+    model.save(str(tmp_path / "model"))
+    back = Word2VecModel.load(str(tmp_path / "model"))
+    assert (back.getVectorSize(), back.getMaxIter(), back.getMinCount(), back.getWindowSize(), back.getStepSize()) == (16, 5, 40, 5, 0.025)
+    assert back.findSynonyms("a", 2).count() == 2
