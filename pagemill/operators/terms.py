@@ -7,15 +7,16 @@ terms and cutting sentences costs no shuffle; the "previous token" rule is an in
 lookup ``tokens[i - 1]`` rather than a window.
 
 Rule order is fixed: term selection, then phrase canonicalisation, then particle
-blanking.  Canonicalisation is a keyed lookup: every likely proper noun (a phrase of
-exactly ``phrase_length`` characters) is expanded in-row into its substrings and
-each substring keeps the first name that holds it.  Terms and those entries are then
-grouped (or windowed) together by ``(pageid, key)``, which the page partitioning of
-the latest tagging already clusters, so no further shuffle is needed.
+blanking.  Canonicalisation looks each term up among the substrings of the page's likely
+proper nouns (phrases of exactly ``phrase_length`` characters).  All of it happens inside
+the page row, a batch of pages at a time, so the latest tagging needs no further shuffle.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -106,66 +107,47 @@ def term_selection(latest: DataFrame, lang: LanguageProfile = KOREAN) -> DataFra
                     F.col("x.word").alias("word")))
 
 
-def with_name_lookup(df: DataFrame, lang: LanguageProfile = KOREAN) -> DataFrame:
-    """Add ``uniq``: ``struct(sub, idx, name)`` for every substring of the row's
-    ``names``, keeping the first name (in names order) that holds it.
+def first_names(length: int):
+    """A function of the columns of a page's words and names: each word becomes the first name
+    that holds it, if any does.  All names have ``length`` characters.
 
-    A term can only be inside a name if it is one of the name's substrings, so this
-    turns "first name containing the term" into an equi-join on the substring.  The
-    expansion and the keep-first step run inside each page row: sort ``(sub, index)``
-    pairs and keep the first of each run (paired with its predecessor by
-    ``zip_with``), which costs O(k log k) per page instead of a shuffle.
-    """
-    n = lang.phrase_length
-    subs = F.expr(
-        f"flatten(transform(names, (nm, i) -> flatten(transform(sequence(1, {n}), s ->"
-        f" transform(sequence(1, {n} - s + 1), l -> named_struct('sub', substring(nm, s, l),"
-        f" 'idx', i, 'name', nm))))))")
-    uniq = F.expr(
-        "filter(zip_with(_subs, concat(array(CAST(NULL AS struct<sub: string, idx: int, name: string>)),"
-        " slice(_subs, 1, greatest(size(_subs) - 1, 0))),"
-        " (x, p) -> IF(p IS NULL OR p.sub != x.sub, x, NULL)), x -> x IS NOT NULL)")
-    return df.withColumn("_subs", F.array_sort(subs)).withColumn("uniq", uniq).drop("_subs")
-
-
-def name_lookup(latest: DataFrame, lang: LanguageProfile = KOREAN) -> DataFrame:
-    """``(pageid, sub, name)`` rows of :func:`with_name_lookup`."""
-    return (with_name_lookup(latest.select("pageid", names_expr(lang).alias("names")), lang)
-            .select("pageid", F.expr("inline(transform(uniq, x -> named_struct("
-                                     "'sub', x.sub, 'name', x.name)))")))
-
-
-def canonicalize(pages: DataFrame, items: str, fields: dict[str, str]) -> DataFrame:
-    """Explode each page's ``items`` (structs with ``original`` and ``fields``) with the
-    canonical word: the name of the same page whose substring equals ``original``.
-
-    ``pages`` must carry ``uniq`` from :func:`with_name_lookup`.  Items and lookup
-    entries become one stream keyed by ``(pageid, key)`` and a window over that key
-    hands each item its entry's name.  The page partitioning already clusters every
-    such key, so this needs no shuffle beyond it (a join would re-shuffle on both
-    keys).
-    """
-    nulls = ", ".join(f"'{f}', CAST(NULL AS {t})" for f, t in fields.items())
-    vals = ", ".join(f"'{f}', x.{f}" for f in fields)
-    stream = pages.select("pageid", F.expr(
-        f"inline(concat(transform({items}, x -> named_struct('key', x.original, 'is_item', true, {vals},"
-        f" 'name', CAST(NULL AS STRING))),"
-        f" transform(uniq, u -> named_struct('key', u.sub, 'is_item', false, {nulls}, 'name', u.name))))"))
-    w = Window.partitionBy("pageid", "key")
-    return (stream.withColumn("_name", F.max("name").over(w))
-            .where(F.col("is_item"))
-            .select("pageid", *fields, F.col("key").alias("original"),
-                    F.coalesce(F.col("_name"), F.col("key")).alias("word")))
+    A name can only hold a word that is one of its substrings, so these are looked up instead
+    of comparing every word with every name."""
+    spans = [(start, end) for start in range(length) for end in range(start + 1, length + 1)]
+
+    def find(words: pa.Array, names: pa.Array) -> pa.Array:
+        word, name = (x.flatten().cast(pa.string()).dictionary_encode() for x in (words, names))
+        size = max(1, len(word.dictionary))
+        substrings = [pc.index_in(pc.utf8_slice_codeunits(name.dictionary, *span), value_set=word.dictionary) for span in spans]
+        held = np.stack([x.fill_null(-1).to_numpy() for x in substrings], axis=1)[name.indices.to_numpy()]
+        key = pc.list_parent_indices(names).to_numpy()[:, None] * size + held
+        holder = np.broadcast_to(name.indices.to_numpy()[:, None], held.shape)
+        key, first = np.unique(key[held >= 0], return_index=True)
+        code = word.indices.fill_null(-1).to_numpy()
+        wanted = pc.list_parent_indices(words).to_numpy() * size + code
+        at = np.searchsorted(key, wanted)
+        code = np.where(np.append(key, -1)[at] == wanted, np.append(len(word.dictionary) + holder[held >= 0][first], -1)[at], code)
+        found = pa.concat_arrays([word.dictionary, name.dictionary]).take(pa.array(code, mask=word.indices.is_null().to_numpy(zero_copy_only=False)))
+        ends = np.cumsum(pc.list_value_length(words).to_numpy())
+        return pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), found)
+
+    return F.arrow_udf(find, "array<string>")
+
+
+def with_words(latest: DataFrame, lang: LanguageProfile = KOREAN) -> DataFrame:
+    """Add ``original`` and ``words``, arrays in line with the tokens: the selected term and
+    the name of the page that stands for it, or else the term.  Both are NULL at tokens that
+    emit nothing."""
+    chosen = F.transform(selection_expr(lang)["word"], lambda w: F.nullif(w, F.lit("")))
+    return (latest.withColumn("original", chosen)
+            .withColumn("words", first_names(lang.phrase_length)("original", names_expr(lang))))
 
 
 def phrase_canonicalization(latest: DataFrame, lang: LanguageProfile = KOREAN) -> DataFrame:
-    pages = with_name_lookup(
-        latest.select("pageid", selection_expr(lang).alias("sel0"), names_expr(lang).alias("names"))
-        .select("pageid", F.expr(_emitted("sel0")).alias("sel"), "names"), lang)
-    pages = pages.withColumn("items", F.expr(
-        "transform(sel, x -> named_struct('tok_no', x.tok_no, 'original', x.word))"))
-    return canonicalize(pages, "items", {"tok_no": "INT"}).select(
-        "pageid", F.col("tok_no").cast("int").alias("tok_no"), "original", "word")
+    return (with_words(latest, lang)
+            .select("pageid", F.posexplode(F.arrays_zip("original", "words")).alias("place", "t"))
+            .where("t.original IS NOT NULL")
+            .select("pageid", (F.col("place") + 1).cast("int").alias("tok_no"), "t.original", F.col("t.words").alias("word")))
 
 
 def blank_expr(word: Column, lang: LanguageProfile = KOREAN) -> Column:
@@ -178,31 +160,30 @@ def particle_blanking(latest: DataFrame, lang: LanguageProfile = KOREAN) -> Data
         "pageid", "tok_no", blank_expr(F.col("word"), lang).alias("word"))
 
 
+def word_counts():
+    """A function of a column of word lists to each list's different words, with how often it
+    holds them."""
+    def count(words: pa.Array) -> pa.Array:
+        word, row = words.flatten().cast(pa.string()).dictionary_encode(), pc.list_parent_indices(words).to_numpy()
+        size = max(1, len(word.dictionary))
+        key, n = np.unique(row * size + word.indices.to_numpy(), return_counts=True)
+        ends = np.searchsorted(key // size, np.arange(len(words) + 1)).astype(np.int32)
+        counts = pa.StructArray.from_arrays([word.dictionary.take(pa.array(key % size)), pa.array(n.astype(float))], ["word", "cnt"])
+        return pa.ListArray.from_arrays(ends, counts)
+
+    return F.arrow_udf(count, "array<struct<word: string, cnt: double>>")
+
+
 def final_term_counts(latest: DataFrame, lang: LanguageProfile = KOREAN) -> DataFrame:
     """``(pageid, word, cnt, page_terms)`` after selection, canonicalisation and
-    blanking.
+    blanking; ``page_terms`` counts all emitted terms of the page.
 
-    Each page row emits its selected terms and its substring-to-name entries as one
-    stream keyed by ``(pageid, key)``; a single aggregate then counts the term rows and
-    picks up the name of the same key, which is the canonicalisation join and the
-    per-term pre-aggregation in one shuffle.  ``page_terms`` (all emitted terms of the
-    page) comes from the page row itself, so term frequency needs no window.
-    """
-    pages = with_name_lookup(
-        latest.select("pageid", selection_expr(lang).alias("sel0"), names_expr(lang).alias("names"))
-        .select("pageid", F.expr(_emitted("sel0")).alias("sel"), "names"), lang)
-    rows = pages.select(
-        "pageid", F.size("sel").alias("page_terms"),
-        F.expr("inline(concat("
-               "transform(sel, x -> named_struct('key', x.word, 'c', 1L, 'name', CAST(NULL AS STRING))),"
-               " transform(uniq, u -> named_struct('key', u.sub, 'c', 0L, 'name', u.name))))"))
-    keyed = (rows.groupBy("pageid", "key")
-             .agg(F.sum("c").alias("c"), F.max("name").alias("name"), F.max("page_terms").alias("page_terms"))
-             .where(F.col("c") > 0))
-    word = blank_expr(F.coalesce(F.col("name"), F.col("key")), lang)
-    return (keyed.select("pageid", word.alias("word"), "c", "page_terms")
-            .groupBy("pageid", "word")
-            .agg(F.sum("c").cast("double").alias("cnt"), F.max("page_terms").alias("page_terms")))
+    A page's terms are counted inside its row, so this needs no shuffle and no more memory
+    for more pages."""
+    pages = with_words(latest, lang).select("pageid", F.filter("words", lambda w: w.isNotNull()).alias("words"))
+    counts = word_counts()(F.transform("words", lambda w: blank_expr(w, lang)))
+    return (pages.select("pageid", F.size("words").alias("page_terms"), counts.alias("counts"))
+            .select("pageid", "page_terms", F.inline("counts")).select("pageid", "word", "cnt", "page_terms"))
 
 
 # ---------------------------------------------------------------- sentences
@@ -244,58 +225,24 @@ def token_sentences(latest: DataFrame, lang: LanguageProfile = KOREAN) -> DataFr
                 f" 'line', {sentence_line_expr()})))")))
 
 
-def _sentence_stream(latest: DataFrame, lang: LanguageProfile = KOREAN) -> DataFrame:
-    """Final terms with their sentence, plus one marker row per sentence that carries
-    its line: ``(pageid, sent_no, tok_no, line, word)``; term rows have a NULL line,
-    markers a NULL ``tok_no`` and word.
-
-    Selection within a sentence equals selection over the page, because a sentence
-    always starts right after a punctuation token, which is never a number.  Markers
-    let sentences without terms survive the grouping without a join.
-    """
-    sel = selection_expr(lang)
-    # Each token's sentence number as an array aligned with the tokens, so terms and
-    # sentences pair up with one zip instead of index lookups inside lambdas.
-    pages = (with_sentences(latest.select("pageid", "tokens", "phrases"), lang)
-             .select("pageid", sel.alias("sel"), names_expr(lang).alias("names"), F.expr(
-                 "flatten(transform(sents, s -> array_repeat(s.sent_no, s.len)))").alias("sent_of"),
-                     F.expr(f"transform(sents, s -> named_struct('sent_no', s.sent_no,"
-                            f" 'tok_no', CAST(NULL AS INT), 'original', CAST(NULL AS STRING),"
-                            f" 'line', {sentence_line_expr()}))").alias("markers"))
-             .select("pageid", "names", F.concat(F.expr(
-                 "filter(zip_with(sel, sent_of, (x, sn) -> named_struct("
-                 "'sent_no', sn, 'tok_no', x.tok_no, 'original', x.word, 'line', CAST(NULL AS STRING))),"
-                 " y -> y.original IS NOT NULL AND y.original != '')"), F.col("markers")).alias("items")))
-    canon = canonicalize(with_name_lookup(pages, lang), "items",
-                         {"sent_no": "INT", "tok_no": "INT", "line": "STRING"})
-    return canon.select("pageid", "sent_no", "tok_no", "line",
-                        F.when(F.col("tok_no").isNotNull(), blank_expr(F.col("word"), lang)).alias("word"))
-
-
-def sentence_terms(latest: DataFrame, lang: LanguageProfile = KOREAN) -> DataFrame:
-    """Final terms with their sentence: ``(pageid, sent_no, tok_no, word)``."""
-    return (_sentence_stream(latest, lang).where(F.col("tok_no").isNotNull())
-            .select("pageid", "sent_no", "tok_no", "word"))
-
-
 def sentence_term_arrays(latest: DataFrame, lang: LanguageProfile = KOREAN,
                          min_chars: int | None = None) -> DataFrame:
     """One ordered term array per token sentence, repeats kept, trailing blanks
     dropped; sentences without terms get an empty array.  With ``min_chars`` only
     sentences whose line has at least that many characters are kept.
 
-    Terms and sentence markers share the page partitioning, so the grouping by
-    sentence needs no shuffle of its own.
+    Selection within a sentence equals selection over the page, because a sentence
+    always starts right after a punctuation token, which is never a number.  So each
+    sentence takes its part of the page's words, and the row is all it needs.
     """
-    term = F.when(F.col("tok_no").isNotNull(), F.struct("tok_no", "word"))
-    grouped = (_sentence_stream(latest, lang)
-               .groupBy("pageid", "sent_no")
-               .agg(F.sort_array(F.collect_list(term)).alias("ts"), F.max("line").alias("line")))
+    line = "" if min_chars is None else f", 'line', {sentence_line_expr()}"
+    rows = (with_sentences(with_words(latest, lang), lang)
+            .select("pageid", F.expr(f"inline(transform(sents, s -> named_struct('sent_no', s.sent_no, 'words',"
+                                     f" filter(slice(words, s.start + 1, s.len), w -> w IS NOT NULL){line})))")))
     if min_chars is not None:
-        grouped = grouped.where(F.char_length("line") >= min_chars)
-    text = F.expr("transform(ts, x -> x.word)")
+        rows = rows.where(F.char_length("line") >= min_chars)
     last_kept = F.expr(
         "coalesce(array_max(filter(transform(text, (w, i) -> IF(w != '', i + 1, NULL)),"
         " x -> x IS NOT NULL)), 0)")
-    return (grouped.select("pageid", F.col("sent_no").cast("int").alias("sent_no"), text.alias("text"))
+    return (rows.select("pageid", F.col("sent_no").cast("int").alias("sent_no"), F.transform("words", lambda w: blank_expr(w, lang)).alias("text"))
             .select("pageid", "sent_no", F.slice("text", F.lit(1), last_kept).alias("text")))

@@ -85,6 +85,13 @@ def test_sentence_arrays_keep_inner_blanks_drop_trailing(spark):
     assert lines == ["집에서 운동.", "운동 집에서!", "밥"]
 
 
+def test_terms_of_a_page_need_no_shuffle(spark):
+    df = tagged(spark, [(1, [("고구", "Noun", False), ("고구", "Noun", True)], ["고구마"])])
+    for found in (TM.final_term_counts(df), TM.sentence_term_arrays(df), TM.phrase_canonicalization(df)):
+        assert "고구마" in str(found.collect())
+        assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_no_cut_without_following_space(spark):
     toks = [("가나", "Noun", False), (".", "Punctuation", False), ("다라", "Noun", False)]
     got = TM.token_sentences(tagged(spark, [(1, toks, [])])).collect()
