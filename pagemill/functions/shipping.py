@@ -17,6 +17,7 @@ WORKER_MODULES = (
     "pagemill.functions.html",
     "pagemill.functions.words",
     "pagemill.operators.extract",
+    "pagemill.operators.similar",
 )
 
 

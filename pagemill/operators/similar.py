@@ -6,16 +6,21 @@ pages is the sum over their common terms of the products of weights.
 
 from __future__ import annotations
 
-import sys
+import math
+from collections.abc import Iterator
 from itertools import count
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagemill.functions.joins import spread
+from pagemill.functions.shipping import ship_worker_modules
 from pagemill.sources.workspace import materialize
 
-PAGES_A_SLICE = 1000
+PAGES_A_SLICE = 2000
+MOST_WORDS = 50  # pages with more words on average go into smaller slices
+SLICES_IN_A_ROW = 100  # as many slices one task compares with its own
 
 
 def unit_vectors(weights: DataFrame) -> DataFrame:
@@ -30,54 +35,107 @@ def unit_vectors(weights: DataFrame) -> DataFrame:
         t["word"].alias("word"), (t["weight"] / F.col("length")).alias("weight"))).alias("vector"))
 
 
-def product(vector: str, lookup: str) -> Column:
-    """The similarity of a vector and a map from words to weights."""
-    return F.aggregate(vector, F.lit(0.0), lambda total, t: total + t["weight"] * F.coalesce(F.try_element_at(F.col(lookup), t["word"]), F.lit(0.0)))
+def arranged(entries: pa.ListScalar) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted page ids of a slice, and its (row, word, weight) entries in the order of the words."""
+    page, word, weight = (x.to_numpy() for x in entries.values.flatten())
+    pages, row = np.unique(page, return_inverse=True)
+    order = np.lexsort((row, word))
+    return pages, row[order], word[order], weight[order]
+
+
+def similarities(ours, theirs, strongest: int) -> np.ndarray:
+    """The similarity of each page of one slice to each page of another.  Words on at least
+    ``strongest`` pages of the first are multiplied as matrices, others entry by entry."""
+    (pages, row, word, weight), (others, other_row, other_word, other_weight) = ours, theirs
+    known, first, n = np.unique(word, return_index=True, return_counts=True)
+    at = np.searchsorted(known, other_word).clip(max=len(known) - 1)
+    common = known[at] == other_word
+    at, other_row, other_weight = at[common], other_row[common], other_weight[common]
+    often, place = n >= strongest, np.repeat(np.arange(len(known)), n)
+
+    def matrix(size: int, row: np.ndarray, place: np.ndarray, weight: np.ndarray) -> np.ndarray:
+        held, found = often[place], np.zeros((size, often.sum()))
+        np.add.at(found, (row[held], np.cumsum(often)[place[held]] - 1), weight[held])
+        return found
+
+    found = matrix(len(pages), row, place, weight) @ matrix(len(others), other_row, at, other_weight).T
+    rare = ~often[at]
+    at, other_row, other_weight = at[rare], other_row[rare], other_weight[rare]
+    times = n[at]
+    entry = np.arange(times.sum()) + np.repeat(first[at] - (np.cumsum(times) - times), times)
+    np.add.at(found.reshape(-1), row[entry] * len(others) + np.repeat(other_row, times), weight[entry] * np.repeat(other_weight, times))
+    return found
+
+
+def nearest_pages(k: int, strongest: int):
+    """A function of pairs of slices (``slice``, ``asked``, ``held``) to the ``k`` nearest pages
+    of each page asked for, of those that it met in a row."""
+    def best(rows: np.ndarray, ids: np.ndarray, similarity: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        order = np.lexsort((ids, -similarity, rows))
+        rows = rows[order]
+        kept = np.arange(len(rows)) - np.searchsorted(rows, rows) < k
+        return rows[kept], ids[order][kept], similarity[order][kept]
+
+    def result(pages: np.ndarray, found) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(pages[found[0]]), pa.array(found[1]), pa.array(found[2])], ["pageid", "related_id", "similarity"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now = ours = found = None
+        for batch in batches:
+            for number, asked, held in zip(*batch.columns):
+                if number != now:
+                    if found:
+                        yield result(ours[0], found)
+                    now, ours = number, arranged(asked)
+                    found, limit = (np.zeros(0, int), np.zeros(0, int), np.zeros(0)), np.zeros(len(ours[0]))
+                theirs = arranged(held)
+                alike = similarities(ours, theirs, strongest)
+                alike[np.intersect1d(ours[0], theirs[0], return_indices=True)[1:]] = 0
+                if not len(found[0]) and alike.shape[1] > k:
+                    limit = np.partition(alike, -k, axis=1)[:, -k]
+                row, column = np.nonzero(alike >= np.maximum(limit - 1e-9, 1e-12)[:, None])
+                # Rounded, so that equal pages tie however their products were summed up.
+                new = row, theirs[0][column], alike[row, column].round(12)
+                found = best(*map(np.concatenate, zip(found, new)))
+                last = np.searchsorted(found[0], np.arange(len(limit)), "right") - 1
+                full = np.bincount(found[0], minlength=len(limit)) == k
+                limit[full] = found[2][last[full]]
+        if found:
+            yield result(ours[0], found)
+
+    return compare
 
 
 def related_pages(weights: DataFrame, k: int = 10, strongest: int = 40) -> DataFrame:
     """The ``k`` other pages with the greatest similarity above 0 for each page, ties to the
     smaller id: (``pageid``, ``rank``, ``related_id``, ``similarity``).
 
-    A first look at the ``strongest`` pages of each of its words gives every page a
-    similarity that its last neighbour must reach.  That limit is dealt out over the page's
-    words, most of it to the frequent ones.  A neighbour must weigh at least the dealt part in
-    one of the words, so all others are skipped unseen, and a word that no page weighs enough
-    in is skipped whole.  No neighbour is lost by this.  Of pages with equal vectors only the
-    ``k + 1`` smallest ids can rank, so only those are looked at.
+    Pages are dealt into slices, and every slice meets every other as a product of matrices,
+    so the memory of a task doesn't grow with the pages.  The work does with their square.
+    Of pages with equal vectors only the ``k + 1`` smallest ids can rank, so only those are
+    looked at.
     """
+    ship_worker_modules()
     vectors = materialize(unit_vectors(weights))
-    copies = Window.partitionBy("vector").orderBy("pageid")
-    found = vectors.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1)
-    postings = materialize(found.select(F.col("pageid").alias("related_id"), F.map_from_entries("vector").alias("related"), F.explode("vector").alias("t"))
-                           .select("related_id", "related", "t.word", F.abs("t.weight").alias("related_weight")))
-    words = materialize(postings.groupBy("word").agg(F.count(F.lit(1)).alias("pages"), F.max("related_weight").alias("greatest")))
-    probes = vectors.select("pageid", "vector", F.explode("vector").alias("t")).select("pageid", "vector", "t.word", F.abs("t.weight").alias("weight"))
-
-    def scored(pairs: DataFrame) -> DataFrame:
-        # One comparison, since each would work out the similarity anew.
-        least = F.greatest("limit", F.lit(sys.float_info.min))
-        pairs = pairs.where("pageid <> related_id").withColumn("similarity", product("vector", "related")).where(F.col("similarity") >= least)
-        nearest = Window.partitionBy("pageid").orderBy(F.desc("similarity"), "related_id")
-        return (pairs.groupBy("pageid", "related_id").agg(F.max("similarity").alias("similarity"))
-                .withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k))
-
-    # The pages of a frequent word meet in slices, each small enough for one task.
-    slices = F.ceil(F.col("pages") / PAGES_A_SLICE)
-    every, of = F.explode(F.sequence(F.lit(0), slices - 1)), lambda page: F.pmod(F.xxhash64(page), slices)
-    probes = materialize(probes.join(words, "word").withColumn("a", of("pageid")))
-    by_weight = Window.partitionBy("word").orderBy(F.desc("related_weight"), "related_id")
-    first = postings.withColumn("place", F.row_number().over(by_weight)).where(F.col("place") <= strongest).join(words, "word").withColumn("a", every)
-    pairs = spread(probes, "word", "a").join(spread(first.drop("pages", "greatest"), "word", "a"), ["word", "a"])
-    limits = scored(pairs.withColumn("limit", F.lit(0.0))).where(F.col("rank") == k).select("pageid", (F.col("similarity") - 1e-9).alias("limit"))
-
-    # If a page's products sum up to its limit, one word's product reaches that word's part.
-    part = F.col("limit") * F.col("pages") / F.sum(F.col("weight") * F.col("pages")).over(Window.partitionBy("pageid"))
-    asked = (probes.join(limits, "pageid", "left").withColumn("limit", F.coalesce("limit", F.lit(0.0)))
-             .withColumn("least", part * (1 - 1e-9)).where("least <= greatest").withColumn("b", every).drop("pages", "greatest"))
-    held = postings.join(words.select("word", "pages"), "word").withColumn("b", of("related_id")).withColumn("a", every).drop("pages")
-    pairs = spread(asked, "word", "a", "b").join(spread(held, "word", "a", "b"), ["word", "a", "b"]).where("related_weight >= least")
-    return scored(pairs).select("pageid", F.col("rank").cast("int").alias("rank"), "related_id", "similarity")
+    copies = Window.partitionBy(F.xxhash64("vector"), "vector").orderBy("pageid")
+    entries = (vectors.withColumn("ranks", F.row_number().over(copies) <= k + 1)
+               .select("pageid", "ranks", F.inline("vector")))
+    words = materialize(entries.select("word").distinct().select("word", F.monotonically_increasing_id().alias("number")))
+    entries = materialize(entries.join(words, "word").select("pageid", "ranks", "number", "weight"))
+    size = vectors.agg(F.count(F.lit(1)).alias("pages"), F.sum(F.size("vector")).alias("entries")).first()
+    slices = max(1, math.ceil(max(size.pages, (size.entries or 0) / MOST_WORDS) / PAGES_A_SLICE))
+
+    def sliced(entries: DataFrame, name: str) -> DataFrame:
+        return (entries.groupBy(F.pmod(F.xxhash64("pageid"), F.lit(slices)).alias("slice"))
+                .agg(F.collect_list(F.struct("pageid", "number", "weight")).alias(name)))
+
+    asked = materialize(sliced(entries, "asked")).repartitionByRange(slices, "slice")
+    held = materialize(sliced(entries.where("ranks"), "held")).select("held").coalesce(math.ceil(slices / SLICES_IN_A_ROW))
+    found = (asked.hint("shuffle_replicate_nl").crossJoin(held).select("slice", "asked", "held")
+             .mapInArrow(nearest_pages(k, strongest), "pageid long, related_id long, similarity double"))
+    nearest = Window.partitionBy("pageid").orderBy(F.desc("similarity"), "related_id")
+    return (found.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k)
+            .select("pageid", F.col("rank").cast("int").alias("rank"), "related_id", "similarity"))
 
 
 def page_topic_groups(weights: DataFrame, k: int = 20, settled: float = 0.01, labels: int = 10) -> DataFrame:

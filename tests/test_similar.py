@@ -7,6 +7,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from pagemill import jobs
@@ -81,6 +82,22 @@ def test_small_tables(spark, made_up, monkeypatch):
         assert job(frame.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("strongest", [1, 8, 1000])
+def test_slices_are_compared_as_matrices(strongest):
+    """Frequent and rare words add up to the whole product, whichever way they are taken."""
+    rng = np.random.default_rng(1)
+    ours, theirs = (np.where(rng.random((size, 40)) < rng.random(40), rng.normal(size=(size, 40)), 0) for size in (30, 20))
+    ours[:, 0] = theirs[:, 0] = 1
+
+    def entries(matrix):
+        rows, words = np.nonzero(matrix)
+        kind = pa.struct([("pageid", pa.int64()), ("number", pa.int64()), ("weight", pa.float64())])
+        return pa.scalar([(100 + r, w, matrix[r, w]) for r, w in zip(rows.tolist(), words.tolist())], pa.list_(kind))
+
+    found = similar.similarities(similar.arranged(entries(ours)), similar.arranged(entries(theirs)), strongest)
+    assert found == pytest.approx(ours @ theirs.T)
+
+
 @pytest.mark.parametrize("name", ["sf0.01", "odd"])
 def test_stored_tables(spark, data_dir, name):
     root = os.path.join(data_dir, name)
